@@ -92,3 +92,182 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current prices per symbol against the stored baseline, in baseline deviations."""
     trades = _trades(spark, data_dir)
     return outliers.baseline_drift(trades, read_table(spark, data_dir, "price_baselines"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Times are returned
+# as UTC timestamps without a zone.
+
+# Delay from event time to record time of a trade, in seconds.
+_LAG = "(epoch_us(ingest_timestamp) - epoch_us(trade_timestamp)) / 1e6"
+
+# Leading or trailing Unicode white space, for the canonical spelling of a symbol.
+_EDGE_SPACE_RE2 = (
+    r"^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+    r"|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$"
+)
+
+SLIDING_MOVING_AVERAGE_SQL = """
+WITH t AS (
+  SELECT symbol, price, volume, epoch_us(trade_timestamp) // 30000000 AS b
+  FROM trades WHERE trade_timestamp IS NOT NULL
+), w AS (SELECT *, b - unnest(range(0, 10)) AS sb FROM t)
+SELECT make_timestamp(sb * 30000000) AS window_start,
+       make_timestamp(sb * 30000000 + 300000000) AS window_end,
+       symbol,
+       avg(price) AS moving_avg_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       count(*) AS trade_count
+FROM w GROUP BY sb, symbol
+"""
+
+WINDOW_VWAP_SQL = """
+SELECT make_timestamp(b * 30000000) AS window_start,
+       make_timestamp((b + 1) * 30000000) AS window_end,
+       symbol,
+       count(*) AS trade_count,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       CASE WHEN coalesce(sum(volume), 0) = 0 THEN NULL
+            ELSE sum(price * volume) FILTER (WHERE volume IS NOT NULL) / sum(volume) END AS vwap,
+       min(price) AS min_price,
+       max(price) AS max_price
+FROM (SELECT *, epoch_us(trade_timestamp) // 30000000 AS b
+      FROM trades WHERE trade_timestamp IS NOT NULL)
+GROUP BY b, symbol
+"""
+
+SEND_LAG_SQL = f"""
+SELECT date_trunc('minute', ingest_timestamp AT TIME ZONE 'UTC') AS window_start,
+       count(*) AS row_count,
+       count(*) / 60.0 AS rows_per_sec,
+       avg({_LAG}) AS avg_lag_s,
+       max({_LAG}) AS max_lag_s,
+       coalesce(max({_LAG}) > 30, false) AS is_behind
+FROM trades GROUP BY 1
+"""
+
+TOPIC_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition",
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       count(*) AS records,
+       count(DISTINCT "offset") AS distinct_offsets,
+       count(*) - count(DISTINCT "offset") AS repeated_records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       min("timestamp") AT TIME ZONE 'UTC' AS first_record_time,
+       max("timestamp") AT TIME ZONE 'UTC' AS last_record_time
+FROM trade_messages GROUP BY topic, "partition"
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(trade_timestamp AT TIME ZONE 'UTC' AS DATE) AS trade_date,
+       symbol,
+       count(*) AS trades,
+       count(*) FILTER (WHERE {_LAG} > 30) AS late_trades,
+       max({_LAG}) AS max_delay_s
+FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+FUTURE_DATED_SQL = """
+SELECT trade_id, symbol,
+       trade_timestamp AT TIME ZONE 'UTC' AS trade_timestamp,
+       ingest_timestamp AT TIME ZONE 'UTC' AS ingest_timestamp,
+       (epoch_us(trade_timestamp) - epoch_us(ingest_timestamp)) / 1e6 AS lead_s
+FROM trades
+WHERE trade_timestamp IS NOT NULL
+  AND (epoch_us(trade_timestamp) - epoch_us(ingest_timestamp)) / 1e6 > 60
+"""
+
+RECONCILIATION_SQL = """
+WITH s AS (
+  SELECT CAST(trade_timestamp AT TIME ZONE 'UTC' AS DATE) AS d, symbol,
+         count(*) AS n, coalesce(sum(volume), 0) AS v
+  FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY 1, 2
+), g AS (
+  SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS d, symbol,
+         count(*) AS n, coalesce(sum(total_volume), 0) AS v
+  FROM window_metrics GROUP BY 1, 2
+)
+SELECT coalesce(s.d, g.d) AS trade_date,
+       CASE WHEN s.d IS NOT NULL THEN s.symbol ELSE g.symbol END AS symbol,
+       coalesce(s.n, 0) AS silver_trades,
+       CAST(coalesce(s.v, 0) AS BIGINT) AS silver_volume,
+       coalesce(g.n, 0) AS gold_windows,
+       CAST(coalesce(g.v, 0) AS BIGINT) AS gold_volume,
+       CAST(coalesce(s.v, 0) - coalesce(g.v, 0) AS BIGINT) AS volume_gap
+FROM s FULL OUTER JOIN g ON s.d = g.d AND s.symbol IS NOT DISTINCT FROM g.symbol
+"""
+
+DAILY_TRADE_SUMMARY_SQL = """
+SELECT CAST(trade_timestamp AT TIME ZONE 'UTC' AS DATE) AS trade_date,
+       symbol,
+       count(*) AS trade_count,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       avg(price) AS mean_price,
+       CASE WHEN coalesce(sum(volume), 0) = 0 THEN NULL
+            ELSE sum(price * volume) FILTER (WHERE volume IS NOT NULL) / sum(volume) END AS vwap,
+       min(price) AS min_price,
+       max(price) AS max_price
+FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+_SILVER_OUT = """trade_id, symbol, price, volume,
+       trade_timestamp AT TIME ZONE 'UTC' AS trade_timestamp,
+       ingest_timestamp AT TIME ZONE 'UTC' AS ingest_timestamp"""
+
+TRADES_DEDUPLICATED_SQL = f"""
+SELECT {_SILVER_OUT} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY trade_id
+    ORDER BY ingest_timestamp, trade_timestamp NULLS LAST, price,
+             volume NULLS LAST, symbol NULLS LAST) AS rn
+  FROM trades WHERE trade_id IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT {_SILVER_OUT} FROM trades WHERE trade_id IS NULL
+"""
+
+DUPLICATE_TRADE_IDS_SQL = """
+WITH r AS (
+  SELECT trade_id, symbol, price, volume, trade_timestamp, ingest_timestamp, count(*) AS c
+  FROM trades WHERE trade_id IS NOT NULL GROUP BY ALL
+)
+SELECT trade_id,
+       CAST(sum(c) AS BIGINT) AS row_count,
+       count(*) AS distinct_rows,
+       min(ingest_timestamp) AT TIME ZONE 'UTC' AS first_ingest,
+       max(ingest_timestamp) AT TIME ZONE 'UTC' AS last_ingest
+FROM r GROUP BY trade_id HAVING sum(c) > 1
+"""
+
+SPELLING_VARIANTS_SQL = f"""
+WITH p AS (SELECT symbol, count(*) AS n FROM trades WHERE symbol IS NOT NULL GROUP BY symbol),
+v AS (SELECT upper(regexp_replace(symbol, '{_EDGE_SPACE_RE2}', '', 'g')) AS canon,
+             symbol AS variant, n AS rows FROM p)
+SELECT v.canon AS canonical_symbol, v.variant, v.rows, coalesce(c.n, 0) AS canonical_rows
+FROM v LEFT JOIN p AS c ON c.symbol = v.canon
+WHERE v.variant <> v.canon
+"""
+
+UNKNOWN_SYMBOLS_SQL = """
+SELECT symbol,
+       count(*) AS rows,
+       min(trade_timestamp) AT TIME ZONE 'UTC' AS first_trade,
+       max(trade_timestamp) AT TIME ZONE 'UTC' AS last_trade
+FROM trades
+WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM price_baselines)
+GROUP BY symbol
+"""
+
+BASELINE_DRIFT_SQL = """
+WITH c AS (
+  SELECT symbol, avg(price) AS new_mean, stddev_samp(price) AS new_stddev, count(*) AS trades
+  FROM trades WHERE symbol IS NOT NULL AND isfinite(price) GROUP BY symbol
+)
+SELECT b.symbol,
+       b.mean_price AS baseline_mean,
+       b.stddev_price AS baseline_stddev,
+       c.new_mean, c.new_stddev, c.trades,
+       CASE WHEN b.stddev_price IS NULL OR b.stddev_price = 0 THEN NULL
+            ELSE (c.new_mean - b.mean_price) / b.stddev_price END AS shift_sd
+FROM price_baselines AS b JOIN c USING (symbol)
+"""

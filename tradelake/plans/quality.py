@@ -112,3 +112,69 @@ def quality_gate_enforce(
     write_layer(trades.where(~ok), f"{root}/rejected", mode="append")
     write_layer(trades.where(ok), f"{root}/passed", mode="overwrite")
     return read_layer(spark, f"{root}/passed", SILVER_SCHEMA)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_SILVER_OUT = """t.trade_id, t.symbol, t.price, t.volume,
+       t.trade_timestamp AT TIME ZONE 'UTC' AS trade_timestamp,
+       t.ingest_timestamp AT TIME ZONE 'UTC' AS ingest_timestamp"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH b AS (
+  SELECT symbol, avg(price) AS m, stddev_samp(price) AS s
+  FROM trades WHERE symbol IS NOT NULL AND isfinite(price) GROUP BY symbol
+)
+SELECT {_SILVER_OUT}, b.m AS baseline_mean, b.s AS baseline_stddev
+FROM trades AS t JOIN b ON t.symbol = b.symbol
+WHERE b.s IS NOT NULL AND NOT isnan(t.price) AND abs(t.price - b.m) > 3 * b.s
+"""
+
+GOLD_AFTER_QUARANTINE_SQL = """
+WITH k AS (
+  SELECT t.* FROM trades AS t LEFT JOIN price_baselines AS b ON t.symbol = b.symbol
+  WHERE NOT coalesce(b.stddev_price IS NOT NULL AND NOT isnan(t.price)
+                     AND abs(t.price - b.mean_price) > 3 * b.stddev_price, false)
+)
+SELECT make_timestamp(b * 30000000) AS window_start,
+       make_timestamp((b + 1) * 30000000) AS window_end,
+       symbol,
+       avg(price) AS moving_avg_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM (SELECT *, epoch_us(trade_timestamp) // 30000000 AS b FROM k WHERE trade_timestamp IS NOT NULL)
+GROUP BY b, symbol
+"""
+
+_CANON = (
+    r"upper(regexp_replace(symbol, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}"
+    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'))"
+)
+_AHEAD = "(epoch_us(trade_timestamp) - epoch_us(ingest_timestamp)) / 1e6 > 60"
+
+QUALITY_SUMMARY_SQL = f"""
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY trade_id) AS idn FROM trades),
+r AS (
+  SELECT 'trade_id_present' AS rule, count(*) AS checked, count(*) FILTER (WHERE trade_id IS NULL) AS failed FROM t
+  UNION ALL SELECT 'trade_id_unique', count(*) FILTER (WHERE trade_id IS NOT NULL),
+                   count(*) FILTER (WHERE trade_id IS NOT NULL AND idn > 1) FROM t
+  UNION ALL SELECT 'symbol_present', count(*), count(*) FILTER (WHERE symbol IS NULL) FROM t
+  UNION ALL SELECT 'symbol_canonical', count(*) FILTER (WHERE symbol IS NOT NULL),
+                   count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> {_CANON}) FROM t
+  UNION ALL SELECT 'price_finite', count(*), count(*) FILTER (WHERE NOT isfinite(price)) FROM t
+  UNION ALL SELECT 'volume_present', count(*), count(*) FILTER (WHERE volume IS NULL) FROM t
+  UNION ALL SELECT 'volume_positive', count(*) FILTER (WHERE volume IS NOT NULL),
+                   count(*) FILTER (WHERE volume IS NOT NULL AND volume <= 0) FROM t
+  UNION ALL SELECT 'trade_time_present', count(*), count(*) FILTER (WHERE trade_timestamp IS NULL) FROM t
+  UNION ALL SELECT 'trade_time_not_ahead',
+                   count(*) FILTER (WHERE trade_timestamp IS NOT NULL AND ingest_timestamp IS NOT NULL),
+                   count(*) FILTER (WHERE trade_timestamp IS NOT NULL AND ingest_timestamp IS NOT NULL AND {_AHEAD}) FROM t
+)
+SELECT rule, checked, failed, checked - failed AS passed FROM r
+"""
+
+QUALITY_GATE_SQL = f"""
+SELECT {_SILVER_OUT} FROM trades AS t
+WHERE isfinite(price) AND trade_timestamp IS NOT NULL AND symbol IS NOT NULL AND volume IS NOT NULL
+  AND NOT coalesce({_AHEAD}, false)
+"""
