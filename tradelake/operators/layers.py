@@ -31,7 +31,11 @@ def parse_bronze(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
     parsed struct ``payload`` and ``corrupt`` (the record did not fully parse), which the
     dead-letter and fault classifiers need.
     """
-    parsed = bronze.withColumn("payload", parse_payload(F.col("raw_payload"), keep_corrupt=keep_raw))
+    # The parse sits in a one-row generator: filters on its fields then stay above it
+    # instead of being pushed below with a copy of the parse, so each payload is parsed
+    # once however many rules read it.
+    payload = parse_payload(F.col("raw_payload"), keep_corrupt=keep_raw)
+    parsed = bronze.select("*", F.explode(F.array(payload)).alias("payload"))
     typed = [
         F.col("payload.trade_id").alias("trade_id"),
         F.col("payload.symbol").alias("symbol"),
