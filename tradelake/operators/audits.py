@@ -131,18 +131,22 @@ def unknown_symbols(trades: DataFrame, baselines: DataFrame) -> DataFrame:
     return per_symbol.join(baselines.select("symbol"), "symbol", "left_anti")
 
 
-def approx_distinct_trade_ids(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per event day and symbol: exact rows and a HyperLogLog++ estimate of distinct trade ids.
+def approx_distinct_trade_ids(trades: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per event day and symbol: exact rows and a sketch estimate of distinct trade ids.
 
-    The sketch keeps memory per group fixed however many ids arrive; ``rsd`` is its relative
-    standard deviation.
+    Uses the DataSketches HLL sketch: it keeps exact hash coupons while a group is small
+    and switches to ``2 ** lg_config_k`` registers as it grows, so small groups are counted
+    exactly and memory per group stays bounded however many ids arrive. Sketches are built
+    map-side and merged after the shuffle.
     """
     return (
         trades.where(F.col("trade_timestamp").isNotNull())
         .groupBy(utc_date(F.col("trade_timestamp")).alias("trade_date"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("trade_id", rsd).alias("approx_distinct_ids"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_config_k)).alias(
+                "approx_distinct_ids"
+            ),
         )
     )
 
