@@ -56,3 +56,19 @@ def test_quality_gate_passes_or_fails_as_the_rule_counts_say(spark, data_root, f
     else:
         problems = compare(quality.quality_gate_enforce(spark, data_dir), data_dir, quality.QUALITY_GATE_SQL)
         assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_stream_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    problems = compare(streams.outlier_quarantine_stream(spark, data_dir), data_dir, streams.OUTLIER_QUARANTINE_SQL)
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_baseline_build_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    built = quality.price_baseline_build(spark, data_dir)
+    assert built.where("computed_at IS NULL").count() == 0
+    problems = compare(built.drop("computed_at"), data_dir, quality.PRICE_BASELINE_SQL)
+    assert not problems, "\n".join(problems)

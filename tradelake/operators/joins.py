@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.session import checkpoint_root
+
 # Largest small side, in rows, that is broadcast to every task. Per-symbol tables hold one
 # short row per symbol, so this bound keeps a broadcast in the tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
@@ -16,6 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Later steps read the written copy, so a lost executor never recomputes the pass that
     produced it, and its row count is known cheaply.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

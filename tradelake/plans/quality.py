@@ -96,8 +96,8 @@ def quality_gate_enforce(
     """Gate between Silver and Gold.
 
     Fails the run, writing nothing, when any rule fails on more than ``max_failed_share``
-    of the rows it checks. Otherwise writes the rule summary and the rejected rows, and
-    returns every trade that passes the row rules.
+    of the rows it checks. Otherwise writes the rule summary and the rejected rows to a
+    quarantine table, and returns every trade that passes the row rules.
     """
     use_utc(spark)
     trades = read_table(spark, data_dir, "trades")
@@ -110,8 +110,7 @@ def quality_gate_enforce(
     spark.createDataFrame(rows, summary.schema).write.mode("overwrite").parquet(f"{root}/summary")
     ok = quality.passes_row_rules()
     write_layer(trades.where(~ok), f"{root}/rejected", mode="append")
-    write_layer(trades.where(ok), f"{root}/passed", mode="overwrite")
-    return read_layer(spark, f"{root}/passed", SILVER_SCHEMA)
+    return trades.where(ok)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
@@ -178,3 +177,9 @@ SELECT {_SILVER_OUT} FROM trades AS t
 WHERE isfinite(price) AND trade_timestamp IS NOT NULL AND symbol IS NOT NULL AND volume IS NOT NULL
   AND NOT coalesce({_AHEAD}, false)
 """
+
+# Reference SQL: the baseline built from trades, without the run time.
+PRICE_BASELINE_SQL = """
+SELECT symbol, avg(price) AS mean_price, stddev_samp(price) AS stddev_price, count(*) AS trade_count
+FROM trades WHERE symbol IS NOT NULL AND isfinite(price) GROUP BY symbol
+"""
