@@ -10,6 +10,7 @@ CASES = [
     (layers.gold_window_metrics_hourly, layers.GOLD_HOURLY_SQL),
     (analytics.sliding_moving_average, analytics.SLIDING_MOVING_AVERAGE_SQL),
     (analytics.window_vwap, analytics.WINDOW_VWAP_SQL),
+    (analytics.ohlc_bars, analytics.OHLC_BARS_SQL),
     (reports.gold_hourly_rollup, reports.HOURLY_ROLLUP_SQL),
     (reports.gold_availability, reports.AVAILABILITY_SQL),
     (reports.daily_report, reports.DAILY_REPORT_SQL),

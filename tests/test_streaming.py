@@ -5,12 +5,8 @@ Each delivery is one file, picked up as one micro-batch.
 """
 
 import datetime as dt
-import math
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from tradelake.schemas import DEAD_LETTER_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from tradelake.sources.tables import read_layer, stream_layer
 from tradelake.streaming import hops, routing
@@ -169,3 +165,29 @@ def test_outlier_quarantine_stream_splits_input(spark, workdir):
     quarantined = sorted(r["trade_id"] for r in spark.read.parquet(f"{workdir}/quarantine").collect())
     assert quarantined == ["t2", "t7", "t9"]
     assert kept + len(quarantined) == len(rows)
+
+
+def test_live_chain_processes_files_as_they_land(spark, workdir):
+    from tradelake.schemas import MESSAGE_SCHEMA
+
+    topic = os.path.join(workdir, "topic")
+    os.makedirs(topic)
+    messages = stream_layer(spark, topic, MESSAGE_SCHEMA)
+    queries = hops.start_chain(spark, messages, f"{workdir}/lake", processing_time="1 second")
+    try:
+        # Made-up broker records: two trades 40 s apart, so the first window closes.
+        rows = []
+        for offset, sec in enumerate((5, 100)):
+            payload = '{"trade_id": "t%d", "symbol": "ABC", "price": 2.0, "volume": 3, "timestamp": "2025-06-02T00:%02d:%02d"}' % (
+                offset, sec // 60, sec % 60)
+            rows.append((None, payload.encode(), "market.trades.v1", 0, offset, BASE, 0))
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(topic)
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
+        gold = read_layer(spark, f"{workdir}/lake/gold", GOLD_SCHEMA).collect()
+        assert [(r["symbol"], r["total_volume"]) for r in gold] == [("ABC", 3)]
+    finally:
+        for q in queries:
+            q.stop()

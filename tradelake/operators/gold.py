@@ -120,3 +120,37 @@ def window_vwap(trades: DataFrame, size: str = GOLD_WINDOW) -> DataFrame:
             "max_price",
         )
     )
+
+
+def ohlc_bars(trades: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Open, high, low and close price, trade count and volume per symbol and window.
+
+    The open is the price of the earliest trade by event time, then record time, then the
+    lower price; the close is that of the latest, ties going to the higher price. NaN ranks
+    above every number, as in the range. Rows with a null event time are ignored. Open and
+    close come from ``min``/``max`` over an ordering struct, which combine map-side.
+    """
+    order = F.struct("trade_timestamp", "ingest_timestamp", "price")
+    return (
+        trades.where(F.col("trade_timestamp").isNotNull())
+        .groupBy(F.window("trade_timestamp", size).alias("window"), "symbol")
+        .agg(
+            F.min(order).alias("first"),
+            F.max(order).alias("last"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.count(F.lit(1)).alias("trade_count"),
+            F.sum("volume").alias("total_volume"),
+        )
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "symbol",
+            F.col("first.price").alias("open_price"),
+            "high_price",
+            "low_price",
+            F.col("last.price").alias("close_price"),
+            "trade_count",
+            "total_volume",
+        )
+    )

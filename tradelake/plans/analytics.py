@@ -20,6 +20,11 @@ def sliding_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.sliding_window_metrics(_trades(spark, data_dir), 300, 30)
 
 
+def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and minute of event time: open, high, low, close, trade count and volume."""
+    return gold.ohlc_bars(_trades(spark, data_dir), "1 minute")
+
+
 def window_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and 30-second window: trade count, volume, VWAP and price range."""
     return gold.window_vwap(_trades(spark, data_dir))
@@ -120,6 +125,21 @@ SELECT make_timestamp(sb * 30000000) AS window_start,
 FROM w GROUP BY sb, symbol
 """
 
+OHLC_BARS_SQL = """
+SELECT make_timestamp(b * 60000000) AS window_start,
+       make_timestamp((b + 1) * 60000000) AS window_end,
+       symbol,
+       first(price ORDER BY trade_timestamp, ingest_timestamp, price) AS open_price,
+       max(price) AS high_price,
+       min(price) AS low_price,
+       first(price ORDER BY trade_timestamp DESC, ingest_timestamp DESC, price DESC) AS close_price,
+       count(*) AS trade_count,
+       CAST(sum(volume) AS BIGINT) AS total_volume
+FROM (SELECT *, epoch_us(trade_timestamp) // 60000000 AS b
+      FROM trades WHERE trade_timestamp IS NOT NULL)
+GROUP BY b, symbol
+"""
+
 WINDOW_VWAP_SQL = """
 SELECT make_timestamp(b * 30000000) AS window_start,
        make_timestamp((b + 1) * 30000000) AS window_end,

@@ -15,7 +15,6 @@ from tradelake.schemas import (
     DEFAULT_TOPIC,
     GOLD_SCHEMA,
     SILVER_COLUMNS,
-    SILVER_SCHEMA,
 )
 from tradelake.session import run_folder, use_utc
 from tradelake.sources.tables import read_layer, read_table, write_layer

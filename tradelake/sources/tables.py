@@ -45,6 +45,13 @@ def write_layer(
     writer.save(path)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it does not exist, so a file stream can follow it before data lands."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ from tradelake.operators.gold import window_metrics
 from tradelake.operators.layers import to_bronze, to_silver
 from tradelake.schemas import BRONZE_SCHEMA, GOLD_WINDOW, SILVER_SCHEMA, WATERMARK_DELAY
 from tradelake.session import session_conf
-from tradelake.sources.tables import stream_layer
+from tradelake.sources.tables import ensure_folder, stream_layer
 from tradelake.streaming.layout import Layer
 
 log = logging.getLogger(__name__)
@@ -151,6 +151,31 @@ def drain_chain(
     return runs
 
 
+def start_chain(
+    spark: SparkSession,
+    messages: DataFrame,
+    root: str,
+    processing_time: str = "30 seconds",
+    size: str = GOLD_WINDOW,
+    delay: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Start the three hops as live queries under one root, each firing every interval.
+
+    The Bronze and Silver folders are created first, so downstream hops can follow them
+    before the first file lands. Wait on the result with
+    ``spark.streams.awaitAnyTermination()``; a failed hop surfaces there.
+    """
+    bronze, silver, gold = (Layer.under(root, n) for n in ("bronze", "silver", "gold"))
+    for layer in (bronze, silver):
+        ensure_folder(spark, layer.table)
+    return [
+        start_bronze(messages, bronze, processing_time),
+        start_silver(spark, bronze, silver, processing_time),
+        start_gold(spark, silver, gold, size, delay, processing_time, state_partitions),
+    ]
+
+
 def future_dated_filter(trades: DataFrame, tolerance_s: float) -> tuple[DataFrame, DataFrame]:
     """Split trades into (accepted, future-dated): event time more than ``tolerance_s`` after
     record time. Rows with a null event time are accepted; windowing ignores them anyway."""
