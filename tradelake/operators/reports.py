@@ -86,43 +86,32 @@ def daily_trade_summary(trades: DataFrame) -> DataFrame:
 def gold_silver_reconciliation(trades: DataFrame, gold: DataFrame) -> DataFrame:
     """Per day and symbol, trade volume in Silver against volume in Gold.
 
-    Both sides are reduced to one row per (day, symbol) before a full outer join that
-    matches null symbols to each other. ``volume_gap`` shows what aggregation lost: rows
-    without an event time, late rows dropped by the watermark, or duplicated windows.
+    Both tables are reduced to (day, symbol, counts) rows, unioned and summed in one
+    aggregation: a single shuffle instead of a join, and null symbols group together.
+    ``volume_gap`` shows what aggregation lost: rows without an event time, late rows
+    dropped by the watermark, or duplicated windows.
     """
-    silver = (
-        trades.where(F.col("trade_timestamp").isNotNull())
-        .groupBy(utc_date(F.col("trade_timestamp")).alias("trade_date"), "symbol")
-        .agg(
-            F.count(F.lit(1)).alias("silver_trades"),
-            F.coalesce(F.sum("volume"), F.lit(0)).alias("silver_volume"),
-        )
-        .alias("s")
-    )
-    windows = (
-        gold.groupBy(utc_date(F.col("window_start")).alias("trade_date"), "symbol")
-        .agg(
-            F.count(F.lit(1)).alias("gold_windows"),
-            F.coalesce(F.sum("total_volume"), F.lit(0)).alias("gold_volume"),
-        )
-        .alias("g")
+    zero = F.lit(0).cast("bigint")
+    silver = trades.where(F.col("trade_timestamp").isNotNull()).select(
+        utc_date(F.col("trade_timestamp")).alias("trade_date"),
+        "symbol",
+        F.lit(1).cast("bigint").alias("silver_trades"),
+        F.col("volume").cast("bigint").alias("silver_volume"),
+        zero.alias("gold_windows"),
+        F.lit(None).cast("bigint").alias("gold_volume"),
     )
-    joined = silver.join(
-        windows,
-        (F.col("s.trade_date") == F.col("g.trade_date"))
-        & F.col("s.symbol").eqNullSafe(F.col("g.symbol")),
-        "full_outer",
+    windows = gold.select(
+        utc_date(F.col("window_start")).alias("trade_date"),
+        "symbol",
+        zero.alias("silver_trades"),
+        F.lit(None).cast("bigint").alias("silver_volume"),
+        F.lit(1).cast("bigint").alias("gold_windows"),
+        F.col("total_volume").alias("gold_volume"),
     )
-    silver_volume = F.coalesce(F.col("s.silver_volume"), F.lit(0))
-    gold_volume = F.coalesce(F.col("g.gold_volume"), F.lit(0))
-    return joined.select(
-        F.coalesce(F.col("s.trade_date"), F.col("g.trade_date")).alias("trade_date"),
-        F.when(F.col("s.trade_date").isNotNull(), F.col("s.symbol"))
-        .otherwise(F.col("g.symbol"))
-        .alias("symbol"),
-        F.coalesce(F.col("s.silver_trades"), F.lit(0)).alias("silver_trades"),
-        silver_volume.alias("silver_volume"),
-        F.coalesce(F.col("g.gold_windows"), F.lit(0)).alias("gold_windows"),
-        gold_volume.alias("gold_volume"),
-        (silver_volume - gold_volume).alias("volume_gap"),
+    summed = silver.unionByName(windows).groupBy("trade_date", "symbol").agg(
+        F.sum("silver_trades").alias("silver_trades"),
+        F.coalesce(F.sum("silver_volume"), zero).alias("silver_volume"),
+        F.sum("gold_windows").alias("gold_windows"),
+        F.coalesce(F.sum("gold_volume"), zero).alias("gold_volume"),
     )
+    return summed.withColumn("volume_gap", F.col("silver_volume") - F.col("gold_volume"))
