@@ -174,3 +174,15 @@ def test_silver_columns_are_typed(spark):
         "string", "string", "double", "int", "timestamp", "timestamp",
     ]
     assert df.where(F.col("price").isNull()).count() == 0
+
+
+def test_enforce_row_rules_fails_on_a_bad_row(spark):
+    from tradelake.operators.quality import enforce_row_rules
+    from tradelake.schemas import SILVER_SCHEMA
+
+    # Made-up trades: one clean, one without an event time.
+    good = ("a", "ABC", 1.0, 1, T0, T0)
+    bad = ("b", "ABC", 1.0, 1, None, T0)
+    assert enforce_row_rules(spark.createDataFrame([good], SILVER_SCHEMA)).count() == 1
+    with pytest.raises(Exception, match="quality rule broken by trade b"):
+        enforce_row_rules(spark.createDataFrame([good, bad], SILVER_SCHEMA)).collect()

@@ -1,13 +1,15 @@
 """The date-partitioned daily report: per-day replacement and the single-day run."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tests.oracle import diff_rows
 from tradelake.operators import reports
+from tradelake.plans import layers
 from tradelake.plans import reports as report_jobs
-from tradelake.schemas import GOLD_SCHEMA
+from tradelake.schemas import GOLD_BY_DAY_SCHEMA, GOLD_SCHEMA
 from tradelake.sources.tables import read_table
 
 
@@ -64,3 +66,21 @@ def test_report_for_day_reads_only_that_day(spark, sf001):
     day = gold.where(F.to_date("window_start") == F.lit(dt.date(2025, 6, 20)))
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_report_for_day_prunes_a_gold_table_laid_out_by_day(spark, sf001, workdir):
+    gold_path = f"{workdir}/gold"
+    full = layers.gold_batch_backfill(spark, sf001, gold_path=gold_path, partition_by_day=True)
+    assert full.columns == ["window_start", "window_end", "symbol", "moving_avg_price", "total_volume"]
+    assert any(p.startswith("window_date=") for p in os.listdir(gold_path))
+    day = report_jobs.daily_report_for_day(
+        spark, sf001, day="2025-06-20", gold_path=gold_path, report_path=f"{workdir}/report"
+    )
+    assert day.count() > 0
+    assert {r["trade_date"] for r in day.collect()} == {dt.date(2025, 6, 20)}
+    one_day = (
+        spark.read.schema(GOLD_BY_DAY_SCHEMA)
+        .parquet(gold_path)
+        .where(F.col("window_date") == F.lit(dt.date(2025, 6, 20)))
+    )
+    assert "PartitionFilters: [isnotnull(window_date" in one_day._jdf.queryExecution().executedPlan().toString()

@@ -151,11 +151,12 @@ def approx_distinct_trade_ids(trades: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
-def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_price_quantiles(trades: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per event day and symbol: approximate median and 99th percentile of finite prices.
 
     Returned values are prices that occur in the group, with rank error at most
-    ``1 / accuracy`` of the group size.
+    ``1 / accuracy`` of the group size; groups smaller than ``accuracy`` are exact. The
+    sketch per group grows with ``accuracy``, not with the group, and is merged map-side.
     """
     q = F.percentile_approx("price", [0.5, 0.99], accuracy)
     return (

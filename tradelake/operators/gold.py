@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.stats import weighted_mean
-from tradelake.schemas import GOLD_WINDOW
+from tradelake.schemas import GOLD_DAY_COLUMN, GOLD_WINDOW
 
 
 def window_metrics(
@@ -47,6 +47,11 @@ def window_metrics(
     )
 
 
+def with_window_day(gold: DataFrame) -> DataFrame:
+    """Gold rows with their UTC day of ``window_start``, the partition column of a by-day layout."""
+    return gold.withColumn(GOLD_DAY_COLUMN, F.to_date("window_start"))
+
+
 def sliding_window_metrics(
     trades: DataFrame, size_seconds: int = 300, slide_seconds: int = 30
 ) -> DataFrame:

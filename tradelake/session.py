@@ -37,6 +37,28 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(k, v)
 
 
+def cluster_settings(total_cores: int, shuffle_bytes_per_core: int = 2 << 30) -> dict[str, str]:
+    """Settings for large runs, to pass to ``SparkSession.builder.config``.
+
+    Adaptive execution re-plans joins from measured sizes, coalesces small shuffle
+    partitions and splits skewed ones; the initial shuffle partition count is set to a few
+    per core so each task's share of a large shuffle stays within memory. Scans read
+    256 MB splits. ``shuffle_bytes_per_core`` caps the advisory partition size.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(256 << 20, shuffle_bytes_per_core)),
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and tables that jobs derive.
 

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.functions.timecalc import seconds_between
-from tradelake.operators.gold import window_metrics
+from tradelake.operators.gold import window_metrics, with_window_day
 from tradelake.operators.layers import to_bronze, to_silver
-from tradelake.schemas import BRONZE_SCHEMA, GOLD_WINDOW, SILVER_SCHEMA, WATERMARK_DELAY
+from tradelake.schemas import (
+    BRONZE_SCHEMA,
+    GOLD_DAY_COLUMN,
+    GOLD_WINDOW,
+    SILVER_SCHEMA,
+    WATERMARK_DELAY,
+)
 from tradelake.session import session_conf
 from tradelake.sources.tables import ensure_folder, stream_layer
 from tradelake.streaming.layout import Layer
@@ -114,6 +120,7 @@ def start_gold(
     delay: str = WATERMARK_DELAY,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    partition_by_day: bool = False,
 ) -> StreamingQuery:
     """Hop 3: per-symbol window metrics over Silver, each window appended once when closed.
 
@@ -121,14 +128,18 @@ def start_gold(
     watermark is the largest event time seen minus ``delay``; a window is written when the
     watermark reaches its end and its state is then freed, and later rows for it are
     dropped. ``state_partitions`` fixes the number of state partitions, which is stored in
-    the checkpoint at the first run and cannot change afterwards.
+    the checkpoint at the first run and cannot change afterwards. ``partition_by_day`` lays
+    the table out by UTC day of ``window_start`` so daily reads prune to one folder.
     """
     if isinstance(trades, Layer):
         trades = stream_layer(spark, trades.table, SILVER_SCHEMA)
     metrics = window_metrics(trades, size, watermark_delay=delay)
+    partitions = None
+    if partition_by_day:
+        metrics, partitions = with_window_day(metrics), [GOLD_DAY_COLUMN]
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_conf(spark, settings):
-        return write_file_stream(metrics, gold, processing_time, "gold")
+        return write_file_stream(metrics, gold, processing_time, "gold", partitions)
 
 
 def drain_chain(
