@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data folder and compare its rows with Spark's."""
+"""Run expected-result SQL in DuckDB over a data folder and compare its rows with Spark's."""
 
 from __future__ import annotations
 

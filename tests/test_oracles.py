@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run in DuckDB over the same tables."""
+"""Queries compared with expected-result SQL run in DuckDB over the same tables."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     problems = compare(job(spark, data_dir), data_dir, sql)
     assert not problems, "\n".join(problems)
@@ -60,14 +60,14 @@ def test_quality_gate_passes_or_fails_as_the_rule_counts_say(spark, data_root, f
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quarantine_stream_matches_reference_sql(spark, data_root, folder):
+def test_quarantine_stream_matches_expected_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     problems = compare(streams.outlier_quarantine_stream(spark, data_dir), data_dir, streams.OUTLIER_QUARANTINE_SQL)
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_baseline_build_matches_reference_sql(spark, data_root, folder):
+def test_baseline_build_matches_expected_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     built = quality.price_baseline_build(spark, data_dir)
     assert built.where("computed_at IS NULL").count() == 0

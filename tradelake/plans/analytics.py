@@ -99,7 +99,7 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.baseline_drift(trades, read_table(spark, data_dir, "price_baselines"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names). Times are returned
+# Expected-result SQL (DuckDB, tables registered as views under their names). Times are returned
 # as UTC timestamps without a zone.
 
 # Delay from event time to record time of a trade, in seconds.

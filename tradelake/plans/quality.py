@@ -112,7 +112,7 @@ def quality_gate_enforce(
     return trades.where(ok)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 _SILVER_OUT = """t.trade_id, t.symbol, t.price, t.volume,
        t.trade_timestamp AT TIME ZONE 'UTC' AS trade_timestamp,
@@ -177,7 +177,7 @@ WHERE isfinite(price) AND trade_timestamp IS NOT NULL AND symbol IS NOT NULL AND
   AND NOT coalesce({_AHEAD}, false)
 """
 
-# Reference SQL: the baseline built from trades, without the run time.
+# Expected-result SQL: the baseline built from trades, without the run time.
 PRICE_BASELINE_SQL = """
 SELECT symbol, avg(price) AS mean_price, stddev_samp(price) AS stddev_price, count(*) AS trade_count
 FROM trades WHERE symbol IS NOT NULL AND isfinite(price) GROUP BY symbol
