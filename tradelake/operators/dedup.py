@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.schemas import SILVER_COLUMNS
 
 
+def arrival_order() -> list:
+    """Which copy of a trade id counts as the first to arrive."""
+    return [
+        F.col("ingest_timestamp").asc(),
+        F.col("trade_timestamp").asc_nulls_last(),
+        F.col("price").asc(),
+        F.col("volume").asc_nulls_last(),
+        F.col("symbol").asc_nulls_last(),
+    ]
+
+
 def first_arrivals(trades: DataFrame) -> DataFrame:
     """One row per non-null trade_id, the first to arrive; rows with a null id all stay.
 
     Among copies the smallest ingest time wins, then the smallest event time (nulls last),
     price (NaN largest), volume (nulls last) and symbol (nulls last); rows still tied are
-    identical. The winner is found with a ``min`` over an ordering struct, an aggregate
-    that combines copies map-side, so an id repeated many times never gathers in one task.
+    identical. Keeping the first row per id lets the optimizer keep one row per id on each
+    map task before the shuffle, so an id repeated many times never gathers in one task;
+    null ids never enter the shuffle at all.
     """
-    order = F.struct(
-        F.col("ingest_timestamp").alias("o1"),
-        F.col("trade_timestamp").isNull().alias("o2"),
-        F.col("trade_timestamp").alias("o3"),
-        F.col("price").alias("o4"),
-        F.col("volume").isNull().alias("o5"),
-        F.col("volume").alias("o6"),
-        F.col("symbol").isNull().alias("o7"),
-        F.col("symbol").alias("o8"),
-        F.struct(*SILVER_COLUMNS).alias("row"),
-    )
+    first = Window.partitionBy("trade_id").orderBy(*arrival_order())
     keyed = (
         trades.where(F.col("trade_id").isNotNull())
-        .groupBy("trade_id")
-        .agg(F.min(order).alias("first"))
-        .select(*[F.col(f"first.row.{c}").alias(c) for c in SILVER_COLUMNS])
+        .withColumn("arrival", F.row_number().over(first))
+        .where(F.col("arrival") == 1)
+        .select(*SILVER_COLUMNS)
     )
     unkeyed = trades.where(F.col("trade_id").isNull()).select(*SILVER_COLUMNS)
     return keyed.unionByName(unkeyed)
