@@ -72,7 +72,9 @@ def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
     """Wait for a bounded query to finish and summarise its progress.
 
     ``late_rows_dropped`` adds up the rows every stateful operator discarded because the
-    watermark had already passed their window.
+    watermark had already passed their window. The summary covers the progress updates the
+    query retains (``spark.sql.streaming.numRecentProgressUpdates``, 100 by default); raise
+    it before a bounded run expected to take more micro-batches than that.
     """
     query.awaitTermination()
     progress = list(query.recentProgress)
