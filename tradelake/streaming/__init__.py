@@ -7,10 +7,21 @@ hops restart independently and a restart resumes offsets, watermark and window s
 from tradelake.streaming.hops import (
     StreamRun,
     drain,
+    run_bounded,
     start_bronze,
+    start_chain,
     start_gold,
     start_silver,
 )
 from tradelake.streaming.layout import Layer
 
-__all__ = ["Layer", "StreamRun", "drain", "start_bronze", "start_gold", "start_silver"]
+__all__ = [
+    "Layer",
+    "StreamRun",
+    "drain",
+    "run_bounded",
+    "start_bronze",
+    "start_chain",
+    "start_gold",
+    "start_silver",
+]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,8 @@ def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
 
     ``late_rows_dropped`` adds up the rows every stateful operator discarded because the
     watermark had already passed their window. The summary covers the progress updates the
-    query retains (``spark.sql.streaming.numRecentProgressUpdates``, 100 by default); raise
-    it before a bounded run expected to take more micro-batches than that.
+    query retains (``spark.sql.streaming.numRecentProgressUpdates``); ``run_bounded`` keeps
+    enough of them for every micro-batch of a bounded run.
     """
     query.awaitTermination()
     progress = list(query.recentProgress)
@@ -95,6 +96,23 @@ def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
     return run
 
 
+# Progress updates kept while a bounded run is in flight, so its summary sees every batch.
+BOUNDED_PROGRESS_RETENTION = 10_000
+
+
+def run_bounded(
+    spark: SparkSession, start: Callable[[], StreamingQuery], name: str | None = None
+) -> StreamRun:
+    """Start a bounded query, wait for it to drain, and summarise every micro-batch.
+
+    The progress retention is raised while the query runs, because the stream reads it as
+    it goes; the previous setting is restored afterwards.
+    """
+    retention = {"spark.sql.streaming.numRecentProgressUpdates": str(BOUNDED_PROGRESS_RETENTION)}
+    with session_conf(spark, retention):
+        return drain(start(), name)
+
+
 def start_bronze(
     messages: DataFrame, bronze: Layer, processing_time: str | None = None
 ) -> StreamingQuery:
@@ -158,10 +176,11 @@ def drain_chain(
     A file source fails on a missing directory, so each hop starts only once the table it
     follows holds committed data.
     """
-    runs = [drain(start_bronze(messages, bronze), "bronze")]
-    runs.append(drain(start_silver(spark, bronze, silver), "silver"))
-    runs.append(drain(start_gold(spark, silver, gold, size, delay), "gold"))
-    return runs
+    return [
+        run_bounded(spark, lambda: start_bronze(messages, bronze), "bronze"),
+        run_bounded(spark, lambda: start_silver(spark, bronze, silver), "silver"),
+        run_bounded(spark, lambda: start_gold(spark, silver, gold, size, delay), "gold"),
+    ]
 
 
 def start_chain(
@@ -216,6 +235,7 @@ def drain_guarded_gold(
     """
     source = stream_layer(spark, silver_table, SILVER_SCHEMA)
     accepted, ahead = future_dated_filter(source, tolerance_s)
-    runs = [drain(write_file_stream(ahead, quarantine, name="future-dated"), "future-dated")]
-    runs.append(drain(start_gold(spark, accepted, gold, size, delay), "gold"))
-    return runs
+    return [
+        run_bounded(spark, lambda: write_file_stream(ahead, quarantine, name="future-dated"), "future-dated"),
+        run_bounded(spark, lambda: start_gold(spark, accepted, gold, size, delay), "gold"),
+    ]
