@@ -12,20 +12,20 @@ from tradelake.operators.gold import window_metrics
 from tradelake.operators.layers import to_bronze
 from tradelake.schemas import (
     BASELINE_SCHEMA,
+    DEAD_LETTER_SCHEMA,
     DEFAULT_TOPIC,
     GOLD_SCHEMA,
     SILVER_COLUMNS,
 )
 from tradelake.session import run_folder, use_utc
-from tradelake.sources.tables import read_layer, read_table, write_layer
+from tradelake.sources.tables import read_layer, read_messages, read_table, write_layer
 
 log = logging.getLogger(__name__)
 
 
 def _bronze(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     use_utc(spark)
-    messages = read_table(spark, data_dir, "trade_messages").where(F.col("topic") == topic)
-    return to_bronze(messages)
+    return to_bronze(read_messages(spark, data_dir, topic))
 
 
 def dead_letters(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def dead_letters(spark: SparkSession, data_dir: str, path: str | None = None) ->
     to their own table."""
     out = path or run_folder(spark, "dead-letters")
     write_layer(quality.dead_letters(_bronze(spark, data_dir)), out, mode="append")
-    return spark.read.parquet(out)
+    return read_layer(spark, out, DEAD_LETTER_SCHEMA)
 
 
 def payload_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradelake.schemas import DEFAULT_TOPIC, MESSAGE_SCHEMA
+
+# Table of raw broker records: the columns a streaming reader of the broker gets.
+MESSAGES_TABLE = "trade_messages"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (``<data_dir>/<name>.parquet``)."""
@@ -91,3 +97,17 @@ def stream_table(
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
     return reader.load(path)
+
+
+def read_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Batch read of the raw broker records of one topic; the topic filter reaches the scan."""
+    return read_table(spark, data_dir, MESSAGES_TABLE).where(F.col("topic") == topic)
+
+
+def stream_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The raw broker records of one topic followed as a stream.
+
+    Stands in for ``read_kafka`` when the records are replayed from a table: it has the
+    same columns.
+    """
+    return stream_table(spark, data_dir, MESSAGES_TABLE, MESSAGE_SCHEMA).where(F.col("topic") == topic)
