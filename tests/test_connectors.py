@@ -31,3 +31,26 @@ def test_s3a_with_credentials():
     opts = s3a_options("http://store:9000", access_key="AK", secret_key="SK", ssl=False)
     assert opts["spark.hadoop.fs.s3a.access.key"] == "AK"
     assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+
+
+def test_topic_stream_replays_the_table_without_brokers(spark, odd):
+    from tradelake.plans.streams import topic_stream
+
+    stream = topic_stream(spark, odd)
+    assert stream.isStreaming
+    assert stream.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def test_topic_stream_subscribes_when_brokers_are_configured(spark, odd):
+    import pytest
+
+    from tradelake.plans.streams import topic_stream
+    from tradelake.sources.kafka import BROKERS_CONF
+
+    spark.conf.set(BROKERS_CONF, "broker.invalid:9092")
+    try:
+        # The Kafka connector is not installed here, so choosing the broker fails at load.
+        with pytest.raises(Exception, match="(?i)kafka"):
+            topic_stream(spark, odd)
+    finally:
+        spark.conf.unset(BROKERS_CONF)

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.schemas import DEFAULT_TOPIC
 
+# Session setting naming the brokers that jobs subscribe to and publish replays to.
+BROKERS_CONF = "spark.tradelake.kafka.bootstrapServers"
+
+
+def configured_brokers(spark: SparkSession, servers: str | None = None) -> str | None:
+    """Brokers given explicitly, else those named by the session setting, else None."""
+    return servers or spark.conf.get(BROKERS_CONF, None)
+
 
 def kafka_source_options(
     servers: str,
