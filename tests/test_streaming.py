@@ -191,3 +191,13 @@ def test_live_chain_processes_files_as_they_land(spark, workdir):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_gold_output_files_are_capped(spark, workdir):
+    d = Deliveries(spark, workdir)
+    d.deliver([trade(s, symbol=f"S{s % 7}") for s in range(0, 600, 3)])
+    source = stream_layer(spark, d.landing, SILVER_SCHEMA)
+    hops.run_bounded(spark, lambda: hops.start_gold(spark, source, d.gold, state_partitions=8, output_files=1))
+    files = [f for f in os.listdir(d.gold.table) if f.endswith(".parquet")]
+    assert len(files) <= 2
+    assert read_layer(spark, d.gold.table, GOLD_SCHEMA).count() > 0

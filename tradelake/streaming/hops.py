@@ -141,6 +141,7 @@ def start_gold(
     processing_time: str | None = None,
     state_partitions: int | None = None,
     partition_by_day: bool = False,
+    output_files: int | None = None,
 ) -> StreamingQuery:
     """Hop 3: per-symbol window metrics over Silver, each window appended once when closed.
 
@@ -150,6 +151,8 @@ def start_gold(
     dropped. ``state_partitions`` fixes the number of state partitions, which is stored in
     the checkpoint at the first run and cannot change afterwards. ``partition_by_day`` lays
     the table out by UTC day of ``window_start`` so daily reads prune to one folder.
+    ``output_files`` caps the files each micro-batch writes: the windows closed per batch
+    are few, and without it every state partition writes its own small file.
     """
     if isinstance(trades, Layer):
         trades = stream_layer(spark, trades.table, SILVER_SCHEMA)
@@ -157,6 +160,8 @@ def start_gold(
     partitions = None
     if partition_by_day:
         metrics, partitions = with_window_day(metrics), [GOLD_DAY_COLUMN]
+    if output_files:
+        metrics = metrics.coalesce(output_files)
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_conf(spark, settings):
         return write_file_stream(metrics, gold, processing_time, "gold", partitions)
