@@ -95,6 +95,9 @@ GOLD_SCHEMA = StructType(
 
 GOLD_COLUMNS = tuple(f.name for f in GOLD_SCHEMA.fields)
 
+# Optional partition column of Bronze and Silver laid out by UTC day of record time.
+INGEST_DAY_COLUMN = "ingest_date"
+
 # Optional partition column of a Gold table laid out by UTC day of window_start.
 GOLD_DAY_COLUMN = "window_date"
 GOLD_BY_DAY_SCHEMA = StructType(GOLD_SCHEMA.fields + [StructField(GOLD_DAY_COLUMN, DateType())])

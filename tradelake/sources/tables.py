@@ -26,9 +26,20 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Batch read of a layer directory under its declared schema.
 
     A directory written by a streaming file sink is read through the sink's commit log, so
-    files of an unfinished batch are never seen. Read by directory, never by glob.
+    files of an unfinished batch are never seen. Read by directory, never by glob. Only the
+    declared columns are returned: partition folders of a layer laid out by day add their
+    column unless the schema names it.
     """
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_layer_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_layer`` plus the path and modification (commit) time of each row's file."""
+    return spark.read.schema(schema).parquet(path).select(
+        *schema.fieldNames(),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_commit_time"),
+    )
 
 
 def write_layer(
@@ -71,11 +82,14 @@ def stream_layer(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Follow newly committed files of a layer directory under its declared schema."""
+    """Follow newly committed files of a layer directory under its declared schema.
+
+    Only the declared columns are returned, as in ``read_layer``.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path).select(*schema.fieldNames())
 
 
 def stream_table(

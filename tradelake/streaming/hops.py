@@ -16,6 +16,7 @@ from tradelake.operators.layers import to_bronze, to_silver
 from tradelake.schemas import (
     BRONZE_SCHEMA,
     GOLD_DAY_COLUMN,
+    INGEST_DAY_COLUMN,
     GOLD_WINDOW,
     SILVER_SCHEMA,
     WATERMARK_DELAY,
@@ -113,23 +114,43 @@ def run_bounded(
         return drain(start(), name)
 
 
+def _by_ingest_day(df: DataFrame, time_col: str, partition_by_day: bool):
+    if not partition_by_day:
+        return df, None
+    return df.withColumn(INGEST_DAY_COLUMN, F.to_date(time_col)), [INGEST_DAY_COLUMN]
+
+
 def start_bronze(
-    messages: DataFrame, bronze: Layer, processing_time: str | None = None
+    messages: DataFrame,
+    bronze: Layer,
+    processing_time: str | None = None,
+    partition_by_day: bool = False,
 ) -> StreamingQuery:
-    """Hop 1: land every broker record, valid or not, as text plus record time."""
-    return write_file_stream(to_bronze(messages), bronze, processing_time, "bronze")
+    """Hop 1: land every broker record, valid or not, as text plus record time.
+
+    ``partition_by_day`` lays the table out by UTC day of record time; appends then land in
+    the current day's folder and readers of a day prune to it.
+    """
+    landed, partitions = _by_ingest_day(to_bronze(messages), "kafka_ingest_time", partition_by_day)
+    return write_file_stream(landed, bronze, processing_time, "bronze", partitions)
 
 
 def start_silver(
-    spark: SparkSession, bronze: Layer, silver: Layer, processing_time: str | None = None
+    spark: SparkSession,
+    bronze: Layer,
+    silver: Layer,
+    processing_time: str | None = None,
+    partition_by_day: bool = False,
 ) -> StreamingQuery:
     """Hop 2: follow Bronze under its declared schema, parse, type and cleanse into Silver.
 
     A bad timestamp becomes null instead of failing the batch, so a poison record cannot
-    stop the stream on every restart.
+    stop the stream on every restart. ``partition_by_day`` lays Silver out by UTC day of
+    record time.
     """
     source = stream_layer(spark, bronze.table, BRONZE_SCHEMA)
-    return write_file_stream(to_silver(source), silver, processing_time, "silver")
+    cleansed, partitions = _by_ingest_day(to_silver(source), "ingest_timestamp", partition_by_day)
+    return write_file_stream(cleansed, silver, processing_time, "silver", partitions)
 
 
 def start_gold(
@@ -175,16 +196,21 @@ def drain_chain(
     gold: Layer,
     size: str = GOLD_WINDOW,
     delay: str = WATERMARK_DELAY,
+    partition_by_day: bool = False,
 ) -> list[StreamRun]:
     """Run the three hops as bounded jobs, upstream first, each drained before the next.
 
     A file source fails on a missing directory, so each hop starts only once the table it
-    follows holds committed data.
+    follows holds committed data. ``partition_by_day`` lays out Bronze and Silver by record
+    day and Gold by window day.
     """
+    by_day = partition_by_day
     return [
-        run_bounded(spark, lambda: start_bronze(messages, bronze), "bronze"),
-        run_bounded(spark, lambda: start_silver(spark, bronze, silver), "silver"),
-        run_bounded(spark, lambda: start_gold(spark, silver, gold, size, delay), "gold"),
+        run_bounded(spark, lambda: start_bronze(messages, bronze, partition_by_day=by_day), "bronze"),
+        run_bounded(spark, lambda: start_silver(spark, bronze, silver, partition_by_day=by_day), "silver"),
+        run_bounded(
+            spark, lambda: start_gold(spark, silver, gold, size, delay, partition_by_day=by_day), "gold"
+        ),
     ]
 
 
