@@ -201,3 +201,47 @@ def test_gold_output_files_are_capped(spark, workdir):
     files = [f for f in os.listdir(d.gold.table) if f.endswith(".parquet")]
     assert len(files) <= 2
     assert read_layer(spark, d.gold.table, GOLD_SCHEMA).count() > 0
+
+
+def _forget_last_commit(checkpoint):
+    # Simulates a crash after the batch's output was written but before Spark recorded the
+    # batch as committed; the folder was created by this test.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_replayed_batch_is_not_written_twice_by_the_file_sink(spark, workdir):
+    d = Deliveries(spark, workdir)
+    d.deliver([trade(s) for s in range(0, 300, 7)])
+    source = stream_layer(spark, d.landing, SILVER_SCHEMA)
+    out = Layer.under(workdir, "copy")
+    hops.run_bounded(spark, lambda: hops.write_file_stream(source, out))
+    before = read_layer(spark, out.table, SILVER_SCHEMA).count()
+    _forget_last_commit(out.checkpoint)
+    hops.run_bounded(spark, lambda: hops.write_file_stream(stream_layer(spark, d.landing, SILVER_SCHEMA), out))
+    assert read_layer(spark, out.table, SILVER_SCHEMA).count() == before == 43
+
+
+def test_replayed_batch_replaces_its_own_routed_output(spark, workdir):
+    # Made-up raw payloads: three good, one priced at zero.
+    payloads = ['{"trade_id": "%s", "price": %s}' % (i, p) for i, p in (("a", 1), ("b", 2), ("c", 3), ("d", 0))]
+    bronze = os.path.join(workdir, "bronze")
+    spark.createDataFrame([(p, BASE) for p in payloads], "raw_payload string, kafka_ingest_time timestamp").write.parquet(bronze)
+    checkpoint = f"{workdir}/checkpoints/routing"
+
+    def run():
+        hops.run_bounded(
+            spark,
+            lambda: routing.start_silver_with_dead_letters(spark, bronze, f"{workdir}/silver", f"{workdir}/dead", checkpoint),
+        )
+
+    run()
+    _forget_last_commit(checkpoint)
+    run()
+    assert routing.read_routed(spark, f"{workdir}/silver", SILVER_SCHEMA).count() == 3
+    assert routing.read_routed(spark, f"{workdir}/dead", DEAD_LETTER_SCHEMA).count() == 1
