@@ -45,7 +45,10 @@ def write_file_stream(
     """Append a stream to a Parquet table through the file sink, checkpointed beside it.
 
     The sink's commit log makes each micro-batch visible exactly once, also after a restart.
+    The table folder is created up front, so readers and downstream hops find it even
+    before the first batch lands.
     """
+    ensure_folder(df.sparkSession, layer.table)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
