@@ -245,3 +245,20 @@ def test_replayed_batch_replaces_its_own_routed_output(spark, workdir):
     run()
     assert routing.read_routed(spark, f"{workdir}/silver", SILVER_SCHEMA).count() == 3
     assert routing.read_routed(spark, f"{workdir}/dead", DEAD_LETTER_SCHEMA).count() == 1
+
+
+def test_compacting_a_streamed_layer_keeps_every_row(spark, workdir):
+    from tradelake.sources.tables import compact_layer
+
+    d = Deliveries(spark, workdir)
+    out = Layer.under(workdir, "copy")
+    for batch in range(4):
+        d.deliver([trade(batch * 100 + s) for s in range(0, 100, 9)])
+        source = stream_layer(spark, d.landing, SILVER_SCHEMA)
+        hops.run_bounded(spark, lambda: hops.write_file_stream(source, out))
+    before = read_layer(spark, out.table, SILVER_SCHEMA)
+    compacted = compact_layer(spark, out.table, f"{workdir}/compacted", SILVER_SCHEMA)
+    files = [f for f in os.listdir(f"{workdir}/compacted") if f.endswith(".parquet")]
+    assert len(files) == 1
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, before.collect()))
+    assert compacted.count() == 48

@@ -125,3 +125,30 @@ def stream_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     same columns.
     """
     return stream_table(spark, data_dir, MESSAGES_TABLE, MESSAGE_SCHEMA).where(F.col("topic") == topic)
+
+
+def compact_layer(
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    schema: StructType,
+    partition_by: list[str] | None = None,
+    files_per_partition: int = 1,
+) -> DataFrame:
+    """Copy a layer's committed rows to a new location in fewer, larger files.
+
+    Micro-batches leave many small files; readers of a compacted copy open far fewer. The
+    source is never rewritten in place, since a streaming sink's folder belongs to its
+    checkpoint. With ``partition_by`` (columns of ``schema``) each partition value gets
+    ``files_per_partition`` files; without it the whole copy does.
+    """
+    rows = read_layer(spark, source_path, schema)
+    if partition_by:
+        # A hash of the whole row spreads a partition value over its files, and gives the
+        # same placement if a task is retried.
+        salt = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(files_per_partition))
+        shaped = rows.repartition(*[F.col(c) for c in partition_by], salt)
+    else:
+        shaped = rows.repartition(files_per_partition)
+    write_layer(shaped, target_path, mode="overwrite", partition_by=partition_by)
+    return read_layer(spark, target_path, schema)
