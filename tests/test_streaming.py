@@ -262,3 +262,15 @@ def test_compacting_a_streamed_layer_keeps_every_row(spark, workdir):
     assert len(files) == 1
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, before.collect()))
     assert compacted.count() == 48
+
+
+def test_dedup_stream_with_a_horizon(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    out = Layer.under(workdir, "dedup")
+    rows = [trade(1, trade_id="a"), trade(2, trade_id="a"), trade(3, trade_id="b")]
+    rows += [(None, "ABC", 1.0, 1, BASE, BASE)] * 2
+    spark.createDataFrame(rows, SILVER_SCHEMA).write.parquet(landing)
+    source = stream_layer(spark, landing, SILVER_SCHEMA)
+    hops.run_bounded(spark, lambda: hops.write_file_stream(dedup_trades(source, horizon="1 hour"), out))
+    ids = sorted((r[0] or "<null>") for r in read_layer(spark, out.table, SILVER_SCHEMA).select("trade_id").collect())
+    assert ids == ["<null>", "<null>", "a", "b"]
