@@ -72,6 +72,30 @@ class StreamRun:
     late_rows_dropped: int = 0
     progress: list = field(default_factory=list, repr=False)
 
+    def batch_rows(self) -> list[tuple]:
+        """Per micro-batch: id, input rows, rows emitted from state, rows held in state,
+        rows dropped as late, the watermark after the batch, and its duration in ms.
+
+        In append mode a window leaves the state when it is written, so rows emitted from
+        state are the windows the batch wrote.
+        """
+        rows = []
+        for p in self.progress:
+            ops = p.get("stateOperators", []) or []
+            watermark = (p.get("eventTime", {}) or {}).get("watermark")
+            rows.append(
+                (
+                    int(p.get("batchId")),
+                    int(p.get("numInputRows", 0)),
+                    sum(int(op.get("numRowsRemoved", 0)) for op in ops),
+                    sum(int(op.get("numRowsTotal", 0)) for op in ops),
+                    sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in ops),
+                    watermark,
+                    int((p.get("durationMs", {}) or {}).get("triggerExecution", 0)),
+                )
+            )
+        return rows
+
 
 def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
     """Wait for a bounded query to finish and summarise its progress.
