@@ -236,7 +236,7 @@ def _examples(spark: SparkSession) -> DataFrame:
         .when(c == "~", F.lower(F.hex(F.pmod(F.xxhash64("text", "copy", i), F.lit(16)))))
         .otherwise(c),
     )
-    copies = rows.crossJoin(F.broadcast(spark.range(COPIES).withColumnRenamed("id", "copy")))
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
     return copies.select("label", "copy", F.concat_ws("", digits).alias("text"))
 
 

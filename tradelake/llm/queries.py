@@ -6,10 +6,26 @@ or page: ids, counts, and SHA-256 digests of results too large to compare by eye
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, decontamination, pii, quality, simhash
+from tradelake.llm import (
+    bpe,
+    chat,
+    decontamination,
+    html_text,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from tradelake.llm.common import bound_batches
 from tradelake.sources.tables import read_table
 
 
@@ -82,3 +98,101 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed("certain_spans"), 256).alias("base_sha256"),
         listed("personal_spans").alias("spans"),
     )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of every document, with its size and checksum to verify written shards."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.assign_shards(docs, ["doc_id", "size", "text_crc32"], shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted training examples.
+
+    SHA-256 needs a conversation's text in order, so each passes through one task turn by turn;
+    the task keeps a running hash, not the text.
+    """
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        for batch in batches:
+            done = []
+            for row in batch.itertuples(index=False):
+                if row.context_turns == 0:
+                    if current:
+                        done.append(current.row())
+                    current = _Digest(row.conv_id)
+                current.add(row)
+            yield pd.DataFrame(done, columns=names)
+        if current:
+            yield pd.DataFrame([current.row()], columns=names)
+
+    turns = bound_batches(chat.read_turns(chat.format_turns(conversations)))
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    schema = (
+        f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+    names = [part.split()[0] for part in schema.split(", ")]
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "context_turns").mapInPandas(digest, schema)
+
+
+class _Digest:
+    """Running counts and hashes of one conversation."""
+
+    def __init__(self, conv_id):
+        self.conv_id = None if pd.isna(conv_id) else conv_id
+        self.turns = self.loss_chars = self.chars = 0
+        self.all, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, turn) -> None:
+        self.turns += 1
+        self.chars += turn.segment_chars
+        self.all.update(f"{turn.role}\n{turn.text}\n".encode())
+        if isinstance(turn.reply, str):
+            self.loss_chars += len(turn.reply)
+            self.loss.update(turn.reply.encode())
+
+    def row(self) -> tuple:
+        return self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_pages(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and characters per token of every document under the unigram model."""
+    docs = token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    characters = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", "n_tokens", characters.alias("n_chars"))
+
+
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A quarter of the labels, by id, is held out for evaluation."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_documents(docs, labels)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"),
+    )
