@@ -4,8 +4,8 @@ Many weak voters look at a text: each fires on one lexicon word or one word begi
 typical of toxic texts. The given labels are one more voter, which may err as well. A generative
 label model estimates, from how voters agree, how often each fires on toxic and on other texts
 and how far voters merely repeat each other. Its posterior probabilities label the training
-texts, and a linear classifier trained on those labels scores every text by how often each
-voter fires.
+texts, and a linear classifier trained on those labels scores every text by
+which voters fire and how often.
 
 Labels are read from the given training rows only, of which at most ``TRAINING_ROWS`` are
 used; a text's score depends on nothing but the text. Null and empty texts get the score of a
@@ -62,16 +62,21 @@ class Voters:
         return counts
 
 
+def features(counts: np.ndarray) -> np.ndarray:
+    """Each voter's vote and the logarithm of its count, for one text or a row per text."""
+    return np.concatenate([counts > 0, np.log1p(counts)], axis=-1)
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A linear classifier over the voters' counts."""
+    """A linear classifier over ``features``."""
 
     voters: Voters
     weights: np.ndarray
     intercept: float
 
     def score(self, text: str | None) -> float:
-        margin = self.intercept + float(np.log1p(self.voters.fire(text)) @ self.weights)
+        margin = self.intercept + float(features(self.voters.fire(text)) @ self.weights)
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
@@ -151,13 +156,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     def fire(texts: pa.Array) -> pa.Array:
         return pa.array([voters.fire(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    votes = bound_batches(training).select(fire("text"), F.col("toxic").cast("double")).collect()
-    counts = np.array([row[0] for row in votes])
-    posterior = label_model((counts > 0).astype(float), np.array([row[1] for row in votes]))
-    features = np.log1p(counts)
+    cast = bound_batches(training).select(fire("text"), F.col("toxic").cast("double")).collect()
+    counts = np.array([row[0] for row in cast])
+    posterior = label_model((counts > 0).astype(float), np.array([row[1] for row in cast]))
     rows = [
         (Vectors.dense(x), label, float(weight))
-        for x, p in zip(features, posterior, strict=True)
+        for x, p in zip(features(counts), posterior, strict=True)
         for label, weight in ((1.0, p), (0.0, 1 - p))
         if weight > 1e-3
     ]
