@@ -4,8 +4,8 @@ Many weak voters look at a text: each fires on one lexicon word or one word begi
 typical of toxic texts. The given labels are one more voter, which may err as well. A generative
 label model estimates, from how voters agree, how often each fires on toxic and on other texts
 and how far voters merely repeat each other. Its posterior probabilities label the training
-texts, and a linear classifier trained on those labels scores every text by
-which voters fire and how often.
+texts, and a linear classifier trained on those labels scores every text by which
+voters fire and how often.
 
 Labels are read from the given training rows only, of which at most ``TRAINING_ROWS`` are
 used; a text's score depends on nothing but the text. Null and empty texts get the score of a
@@ -19,8 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -37,6 +35,7 @@ MIN_TOXIC_SHARE = 0.8
 MIN_TOXIC_TEXTS = 0.01
 EM_ROUNDS = 50
 GIVEN_LABEL_ACCURACY = 0.95
+RIDGE, NEWTON_STEPS = 1e-5, 25
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -146,7 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     spark = docs.sparkSession
     chosen = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     known = chosen.select(F.col("doc_id").alias(doc_id), F.col("toxic").cast("long"))
-    training = stored(docs.select(doc_id, text).join(F.broadcast(known), doc_id).select(F.col(text).alias("text"), "toxic"), "toxicity-training")
+    labelled = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(known), doc_id)
+    training = stored(labelled.select("text", "toxic"), "toxicity-training")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     voters = find_voters(training, toxic)
     if not voters.patterns or toxic == total:
@@ -159,15 +159,21 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     cast = bound_batches(training).select(fire("text"), F.col("toxic").cast("double")).collect()
     counts = np.array([row[0] for row in cast])
     posterior = label_model((counts > 0).astype(float), np.array([row[1] for row in cast]))
-    rows = [
-        (Vectors.dense(x), label, float(weight))
-        for x, p in zip(features(counts), posterior, strict=True)
-        for label, weight in ((1.0, p), (0.0, 1 - p))
-        if weight > 1e-3
-    ]
-    table = spark.createDataFrame(rows, ["features", "label", "weight"])
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50).fit(table)
-    return Classifier(voters, model.coefficients.toArray(), float(model.intercept))
+    weights, intercept = fit_linear(features(counts), posterior)
+    return Classifier(voters, weights, intercept)
+
+
+def fit_linear(rows: np.ndarray, posterior: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge logistic regression on soft labels, by Newton steps."""
+    design = np.column_stack([rows, np.ones(len(rows))])
+    penalty = np.append(np.full(rows.shape[1], RIDGE * len(rows)), 1e-6)
+    weights = np.zeros(design.shape[1])
+    for _ in range(NEWTON_STEPS):
+        fitted = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
+        slope = design.T @ (fitted - posterior) + penalty * weights
+        curve = (design * (fitted * (1 - fitted))[:, None]).T @ design + np.diag(penalty)
+        weights -= np.linalg.solve(curve, slope)
+    return weights[:-1], float(weights[-1])
 
 
 def toxicity(classifier: Classifier, text: str | Column = "text") -> Column:
