@@ -232,7 +232,8 @@ def encoded(spark: SparkSession, text: str | Column = "text", path: str | None =
         ends = np.cumsum(np.concatenate([[0], *(p[1] for p in parts)]))
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 
-    return encode(text)
+    # Spark may repeat a deterministic function inside a later one that reads its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: str | Column, path: str | None = None) -> Column:
