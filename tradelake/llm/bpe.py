@@ -25,7 +25,7 @@ from tradelake.llm.common import bound_batches
 from tradelake.llm.vocabulary import OnWorkers, Vocabulary
 
 # Words remembered per task. The memory starts afresh when full; results do not depend on it.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 BLOCK_CHARACTERS = 1 << 20
 SHORT_WORD = 48
 NEVER = np.int64(1) << 40

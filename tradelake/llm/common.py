@@ -9,7 +9,7 @@ from tradelake.session import run_folder
 
 # Texts are handed to Python in batches; a bound in bytes keeps a batch of very long texts
 # as small in memory as one of short texts.
-MAX_BATCH_BYTES = 32 << 20
+MAX_BATCH_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
