@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tradelake.schemas import PAYLOAD_SCHEMA, PAYLOAD_SCHEMA_WITH_CORRUPT
 
-# Event-time text must start with a calendar date; time-only text would otherwise be read as
-# that time on the day of the run, which makes results depend on when a job ran.
-_DATE_PREFIX = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# ISO-8601 dates and date-times. A timestamp cast alone also reads one-digit fields, named
+# zones, and time-only text as that time on the day of the run.
+_ISO_8601 = (
+    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*$"
+)
 
-# Bare NaN and Infinity tokens, which the key lister's strict JSON reader refuses.
-_NON_NUMERIC_VALUE = r"(:\s*)[-+]?(NaN|Infinity)"
+# JSON strings take double quotes only; Spark's reader accepts single ones unless told not to.
+_STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -30,7 +33,7 @@ def parse_payload(raw: Column, keep_corrupt: bool = False) -> Column:
     parse (cut-off text, a non-object, or a field of the wrong JSON type).
     """
     schema = PAYLOAD_SCHEMA_WITH_CORRUPT if keep_corrupt else PAYLOAD_SCHEMA
-    return F.from_json(raw, schema)
+    return F.from_json(raw, schema, _STRICT_QUOTES)
 
 
 def event_time(text: Column) -> Column:
@@ -40,7 +43,7 @@ def event_time(text: Column) -> Column:
     accepted; anything else, such as ``bad``, epoch seconds or impossible dates, is null
     instead of failing the batch.
     """
-    return F.when(text.rlike(_DATE_PREFIX), text.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_8601), text.try_cast("timestamp"))
 
 
 def payload_keys(raw: Column) -> Column:
@@ -49,5 +52,4 @@ def payload_keys(raw: Column) -> Column:
     Null when the text does not begin with a complete object. Trailing text is ignored and a
     key given twice is listed once.
     """
-    strict = F.regexp_replace(raw, _NON_NUMERIC_VALUE, "$1null")
-    return F.array_distinct(F.json_object_keys(strict))
+    return F.array_distinct(F.map_keys(F.from_json(raw, "map<string,string>", _STRICT_QUOTES)))

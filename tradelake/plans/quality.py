@@ -74,7 +74,7 @@ def gold_after_quarantine(spark: SparkSession, data_dir: str, root: str | None =
     root = root or run_folder(spark, "quarantine-gold")
     trades = read_table(spark, data_dir, "trades")
     screened = outliers.screen(trades, read_table(spark, data_dir, "price_baselines"))
-    write_layer(screened.where("outlier").drop("outlier"), f"{root}/quarantine", mode="append")
+    write_layer(screened.where("outlier").drop("outlier"), f"{root}/quarantine", mode="overwrite")
     kept = screened.where(~F.col("outlier")).select(*SILVER_COLUMNS)
     write_layer(window_metrics(kept), f"{root}/gold", mode="overwrite")
     return read_layer(spark, f"{root}/gold", GOLD_SCHEMA)
@@ -108,7 +108,7 @@ def quality_gate_enforce(
     root = root or run_folder(spark, "quality-gate")
     spark.createDataFrame(rows, summary.schema).write.mode("overwrite").parquet(f"{root}/summary")
     ok = quality.passes_row_rules()
-    write_layer(trades.where(~ok), f"{root}/rejected", mode="append")
+    write_layer(trades.where(~ok), f"{root}/rejected", mode="overwrite")
     return trades.where(ok)
 
 

@@ -37,6 +37,14 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(k, v)
 
 
+# Keeps streaming state on the executors' disks instead of their heaps.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+
 def cluster_settings(total_cores: int, shuffle_bytes_per_core: int = 2 << 30) -> dict[str, str]:
     """Settings for large runs, to pass to ``SparkSession.builder.config``.
 
@@ -53,9 +61,7 @@ def cluster_settings(total_cores: int, shuffle_bytes_per_core: int = 2 << 30) ->
         "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.session.timeZone": UTC,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+        **ROCKSDB_STATE,
     }
 
 

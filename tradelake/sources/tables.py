@@ -133,17 +133,21 @@ def compact_layer(
     target_path: str,
     schema: StructType,
     partition_by: list[str] | None = None,
-    files_per_partition: int = 1,
+    files_per_partition: int | None = None,
 ) -> DataFrame:
     """Copy a layer's committed rows to a new location in fewer, larger files.
 
     Micro-batches leave many small files; readers of a compacted copy open far fewer. The
     source is never rewritten in place, since a streaming sink's folder belongs to its
-    checkpoint. With ``partition_by`` (columns of ``schema``) each partition value gets
-    ``files_per_partition`` files; without it the whole copy does.
+    checkpoint. File sizes follow ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so the
+    number of files grows with the layer. ``files_per_partition`` fixes it instead, for each
+    value of ``partition_by`` (columns of ``schema``) or, without it, for the whole copy.
     """
     rows = read_layer(spark, source_path, schema)
-    if partition_by:
+    if files_per_partition is None:
+        hint = f"REBALANCE({', '.join(partition_by)})" if partition_by else "REBALANCE"
+        shaped = spark.sql(f"SELECT /*+ {hint} */ * FROM {{rows}}", rows=rows)
+    elif partition_by:
         # A hash of the whole row spreads a partition value over its files, and gives the
         # same placement if a task is retried.
         salt = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(files_per_partition))

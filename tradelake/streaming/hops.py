@@ -74,7 +74,8 @@ class StreamRun:
 
     def batch_rows(self) -> list[tuple]:
         """Per micro-batch: id, input rows, rows emitted from state, rows held in state,
-        rows dropped as late, the watermark after the batch, and its duration in ms.
+        late rows dropped (counted after partial aggregation), the watermark the batch ran
+        under, and its duration in ms.
 
         In append mode a window leaves the state when it is written, so rows emitted from
         state are the windows the batch wrote.
@@ -97,16 +98,29 @@ class StreamRun:
         return rows
 
 
+# Far shorter than the time in which a query fills its list of recent progress updates.
+PROGRESS_POLL_SECONDS = 0.2
+
+
 def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
     """Wait for a bounded query to finish and summarise its progress.
 
     ``late_rows_dropped`` adds up the rows every stateful operator discarded because the
-    watermark had already passed their window. The summary covers the progress updates the
-    query retains (``spark.sql.streaming.numRecentProgressUpdates``); ``run_bounded`` keeps
-    enough of them for every micro-batch of a bounded run.
+    watermark had already passed their window; an aggregation counts rows after combining
+    those of one task, key and window. Progress is read while the query runs, so a run may
+    have more micro-batches than a query retains updates; a batch missing in between raises.
     """
-    query.awaitTermination()
-    progress = list(query.recentProgress)
+    batches: dict[int, dict] = {}
+    ended = False
+    while not ended:
+        ended = bool(query.awaitTermination(PROGRESS_POLL_SECONDS))
+        for update in query.recentProgress:
+            known = batches.get(update["batchId"])
+            if known is None or update["numInputRows"] > known["numInputRows"]:
+                batches[update["batchId"]] = update
+    if batches and len(batches) <= max(batches) - min(batches):
+        raise RuntimeError(f"progress of {query.id} has gaps; its counts would be too low")
+    progress = [batches[batch] for batch in sorted(batches)]
     run = StreamRun(name=name or query.name or str(query.id), progress=progress)
     for p in progress:
         if p.get("numInputRows", 0) or p.get("stateOperators"):
@@ -124,21 +138,11 @@ def drain(query: StreamingQuery, name: str | None = None) -> StreamRun:
     return run
 
 
-# Progress updates kept while a bounded run is in flight, so its summary sees every batch.
-BOUNDED_PROGRESS_RETENTION = 10_000
-
-
 def run_bounded(
     spark: SparkSession, start: Callable[[], StreamingQuery], name: str | None = None
 ) -> StreamRun:
-    """Start a bounded query, wait for it to drain, and summarise every micro-batch.
-
-    The progress retention is raised while the query runs, because the stream reads it as
-    it goes; the previous setting is restored afterwards.
-    """
-    retention = {"spark.sql.streaming.numRecentProgressUpdates": str(BOUNDED_PROGRESS_RETENTION)}
-    with session_conf(spark, retention):
-        return drain(start(), name)
+    """Start a bounded query, wait for it to drain, and summarise every micro-batch."""
+    return drain(start(), name)
 
 
 def _by_ingest_day(df: DataFrame, time_col: str, partition_by_day: bool):
@@ -209,7 +213,8 @@ def start_gold(
     if partition_by_day:
         metrics, partitions = with_window_day(metrics), [GOLD_DAY_COLUMN]
     if output_files:
-        metrics = metrics.coalesce(output_files)
+        # A shuffle of the closed windows; coalescing would also shrink the state's stage.
+        metrics = metrics.repartition(output_files)
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_conf(spark, settings):
         return write_file_stream(metrics, gold, processing_time, "gold", partitions)
