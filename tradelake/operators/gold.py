@@ -47,6 +47,36 @@ def window_metrics(
     )
 
 
+def counted_window_metrics(trades: DataFrame, size: str = GOLD_WINDOW) -> DataFrame:
+    """``window_metrics`` plus the trade count and the sum of price times volume.
+
+    Both add up over windows, so longer periods' volume-weighted prices follow from Gold.
+    """
+    window = F.window("trade_timestamp", size).alias("window")
+    return (
+        trades.groupBy(window, "symbol")
+        .agg(
+            F.avg("price").alias("moving_avg_price"),
+            F.sum("volume").alias("total_volume"),
+            F.count("*").alias("trade_count"),
+            F.sum(F.col("price") * F.col("volume")).alias("price_volume_sum"),
+        )
+        .select("window.start", "window.end", "*")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        .drop("window")
+    )
+
+
+def daily_vwap(counted: DataFrame) -> DataFrame:
+    """Trades, volume and volume-weighted price per UTC day and symbol, from counted Gold."""
+    volume = F.sum("total_volume")
+    return counted.groupBy(F.to_date("window_start").alias("trade_date"), "symbol").agg(
+        F.sum("trade_count").alias("trade_count"),
+        volume.alias("total_volume"),
+        F.when(volume != 0, F.sum("price_volume_sum") / volume).alias("vwap"),
+    )
+
+
 def with_window_day(gold: DataFrame) -> DataFrame:
     """Gold rows with their UTC day of ``window_start``, the partition column of a by-day layout."""
     return gold.withColumn(GOLD_DAY_COLUMN, F.to_date("window_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.schemas import DEFAULT_TOPIC, MESSAGE_SCHEMA
+from tradelake.session import session_conf
 
 # Table of raw broker records: the columns a streaming reader of the broker gets.
 MESSAGES_TABLE = "trade_messages"
@@ -154,5 +155,7 @@ def compact_layer(
         shaped = rows.repartition(*[F.col(c) for c in partition_by], salt)
     else:
         shaped = rows.repartition(files_per_partition)
-    write_layer(shaped, target_path, mode="overwrite", partition_by=partition_by)
+    # By default small tables are spread over all cores, whatever the advised size.
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        write_layer(shaped, target_path, mode="overwrite", partition_by=partition_by)
     return read_layer(spark, target_path, schema)
