@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.functions import event_time, parse_payload, payload_keys
-from tradelake.plans import quality, reports, streams
-from tradelake.schemas import SILVER_SCHEMA
-from tradelake.sources.tables import compact_layer, read_table
+from tradelake.plans import layers, quality, reports, streams
+from tradelake.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
+from tradelake.sources.tables import compact_layer, read_layer, read_table
 from tradelake.streaming import Layer, hops
 
 
@@ -91,3 +91,17 @@ def test_payload_reading_is_strict_where_json_and_iso_8601_are(spark):
     good = ["2025-06-02", "2025-06-02 10:00:00.5", "2025-06-02T10:00:00Z", "2025-06-02T10:00:00+02:00"]
     times = spark.createDataFrame([(t,) for t in bad + good], "t string").select(event_time(F.col("t"))).collect()
     assert [r[0] is not None for r in times] == [False] * len(bad) + [True] * len(good)
+
+
+def test_replayed_trades_come_back_through_the_topic_table(spark, sf001, workdir):
+    topic = f"{workdir}/topic"
+    for _ in range(2):
+        layers.trade_replay_publish(spark, sf001, topic_path=topic)
+    records = read_layer(spark, topic, MESSAGE_SCHEMA)
+    assert records.count() == records.select("topic", "partition", "offset").distinct().count()
+    bronze, silver, gold = (Layer.under(workdir, n) for n in ("bronze", "silver", "gold"))
+    hops.drain_chain(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic), bronze, silver, gold)
+    columns = ["trade_id", "symbol", "price", "volume", "trade_timestamp"]
+    trades = read_table(spark, sf001, "trades").select(*columns)
+    back = read_layer(spark, silver.table, SILVER_SCHEMA).select(*columns)
+    assert sorted(map(repr, back.collect())) == sorted(2 * list(map(repr, trades.collect())))

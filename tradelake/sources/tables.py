@@ -128,6 +128,30 @@ def stream_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     return stream_table(spark, data_dir, MESSAGES_TABLE, MESSAGE_SCHEMA).where(F.col("topic") == topic)
 
 
+def append_to_topic_table(messages: DataFrame, path: str) -> None:
+    """Append ``key, value, topic`` messages to a table with the columns of broker records.
+
+    Each task appends to a partition of its own, after the offsets that the partition already
+    has. The record time is the time of the append. Bronze can follow the table as a stream.
+    """
+    spark = messages.sparkSession
+    write_layer(spark.createDataFrame([], MESSAGE_SCHEMA), path)
+    topic = read_layer(spark, path, MESSAGE_SCHEMA)
+    ends = topic.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = messages.withColumns({"partition": F.spark_partition_id(), "place": in_task})
+    records = placed.join(F.broadcast(ends), "partition", "left").select(
+        "key",
+        "value",
+        "topic",
+        "partition",
+        (F.col("place") + F.coalesce("end", F.lit(0))).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    write_layer(records, path)
+
+
 def compact_layer(
     spark: SparkSession,
     source_path: str,
