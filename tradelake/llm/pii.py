@@ -310,7 +310,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each personal span replaced by its kind in brackets; all rows stay."""
-    found = find_personal_data(docs.withColumn("__text", F.col(text)), "__text")
+    whole = docs.select(F.struct(*docs.columns).alias("__doc"), F.col(text).alias("__text"))
+    found = find_personal_data(whole, "__text")
     built = F.aggregate(
         "personal_spans",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -330,4 +331,5 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda s: F.concat(s["out"], F.substr("__text", s["at"] + 1)),
     )
     changed = F.when(F.size("personal_spans") > 0, built).otherwise(F.col("__text"))
-    return found.withColumn(text, changed).select(*docs.columns)
+    columns = [changed.alias(c) if c == text else F.col("__doc")[c].alias(c) for c in docs.columns]
+    return found.select(*columns)

@@ -76,8 +76,8 @@ def place(number: Column, rows: int, shards: int, seed: int = 0) -> tuple[Column
     return (at % shards).cast("int"), F.floor(at / shards).cast("long")
 
 
-def numbered(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
-    """``rows`` plus ``row_number``, from 0 without gaps, decided by ``keys``.
+def numbered(rows: DataFrame, keys: list[str], total: int, name: str = "row_number") -> DataFrame:
+    """``rows`` plus a column ``name``, from 0 without gaps, decided by ``keys``.
 
     Rows are dealt into buckets by a hash of their keys and numbered inside each, so no task
     holds more than a bucket. A bucket's offset is the number of rows in the ones before it.
@@ -94,7 +94,7 @@ def numbered(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
     return (
         dealt.withColumn("__within", F.row_number().over(within))
         .join(F.broadcast(offsets), "__bucket")
-        .withColumn("row_number", F.col("__offset") + F.col("__within") - 1)
+        .withColumn(name, F.col("__offset") + F.col("__within") - 1)
         .drop("__bucket", "__within", "__offset")
     )
 
@@ -102,9 +102,9 @@ def numbered(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
 def assign_shards(rows: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
     """``rows`` plus ``shard`` and ``slot``, which replace columns of those names."""
     total = rows.count()
-    shard, slot = place(F.col("row_number"), total, shards, seed)
+    shard, slot = place(F.col("__number"), total, shards, seed)
     own = [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = numbered(rows, keys, total).withColumn("__place", F.struct(shard.alias("shard"), slot.alias("slot")))
+    placed = numbered(rows, keys, total, "__number").withColumn("__place", F.struct(shard.alias("shard"), slot.alias("slot")))
     return placed.select(*own, "__place.shard", "__place.slot")
 
 

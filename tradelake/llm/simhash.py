@@ -140,13 +140,13 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     winners = (
         found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy(F.col("doc_id").alias("__id"), unnamed.alias("__unnamed"))
-        .agg(F.min("text_key").alias("__key"), F.count("*").alias("copies"))
+        .agg(F.min("text_key").alias("__key"), F.count("*").alias("__copies"))
     )
     keyed = docs.withColumn("__doc_key", text_key(text))
     matched = (
         F.col(doc_id).eqNullSafe(F.col("__id")) & F.col("__doc_key").eqNullSafe(F.col("__key"))
     )
     kept = keyed.join(winners, matched)
-    once = kept.where("copies = 1").select(*docs.columns)
-    repeated = kept.where("copies > 1").dropDuplicates(["__id", "__key"]).select(*docs.columns)
+    once = kept.where("__copies = 1").select(*docs.columns)
+    repeated = kept.where("__copies > 1").dropDuplicates(["__id", "__key"]).select(*docs.columns)
     return once.unionByName(repeated)
