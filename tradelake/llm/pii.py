@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.llm.common import stored
 from tradelake.llm.trees import as_column, rules
 
 # Formats taken whenever valid, in the order in which equal starts are listed. A run of
@@ -264,7 +265,7 @@ def train(spark: SparkSession) -> Judge:
     """Fit the trees on three quarters of the examples; calibrate the threshold on the rest.
 
     The threshold is the lowest score from which at least ``WANTED_PRECISION`` of held-out
-    proposals are personal.
+    proposals are personal. The examples are written once, as fitting reads them many times.
     """
     rows = (
         _with_spans(_examples(spark), "text")
@@ -272,6 +273,7 @@ def train(spark: SparkSession) -> Judge:
         .coalesce(1)  # about a thousand rows
         .select("label", "copy", array_to_vector(_features(F.col("span"))).alias("features"))
     )
+    rows = stored(rows, "personal-data-examples").coalesce(1)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(rows.where("copy % 4 != 0"))
     judged = model.transform(rows.where("copy % 4 = 0")).select(
         vector_to_array("rawPrediction")[1].alias("score"), "label"
