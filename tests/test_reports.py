@@ -53,6 +53,11 @@ def test_availability_lists_empty_days(spark, workdir):
     assert got == [(1, 2, True), (2, 0, False), (3, 0, False), (4, 1, True)]
 
 
+def test_availability_scans_gold_once(spark, sf001):
+    plan = reports.gold_availability(read_table(spark, sf001, "window_metrics"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("FileScan") == 1
+
+
 def test_weighted_price_ignores_rows_without_volume(spark):
     gold = gold_rows(spark, [(1, "A", 10.0, 1), (1, "A", 20.0, 3), (1, "A", 99.0, None), (1, "B", 5.0, 0)])
     rows = {r["symbol"]: r for r in reports.daily_report(gold).collect()}

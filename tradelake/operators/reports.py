@@ -6,7 +6,7 @@ pre-aggregated, per-day tables, so no join input grows with the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.stats import weighted_mean
@@ -49,21 +49,24 @@ def gold_availability(gold: DataFrame) -> DataFrame:
     """Per UTC day of Gold's span: whether it holds rows, how many, and the latest window end.
 
     Days run from the date of the earliest to that of the latest window start, one row per
-    day including days without rows. The span is derived from the per-day counts, so the
-    Gold table is scanned once.
+    day including days without rows. Each day with rows also brings in the empty days up to
+    the next one, so the Gold table is scanned once; only the per-day rows are put in order.
     """
-    per_day = gold.groupBy(utc_date(F.col("window_start")).alias("trade_date")).agg(
+    per_day = gold.where(F.col("window_start").isNotNull()).groupBy(utc_date(F.col("window_start")).alias("trade_date")).agg(
         F.count(F.lit(1)).alias("gold_rows"),
         F.max("window_end").alias("last_window_end"),
     )
-    days = per_day.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("trade_date")
+    following = F.lead("trade_date").over(Window.orderBy("trade_date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("trade_date"))
+    days = per_day.withColumn("last", last).select(
+        F.explode(F.sequence("trade_date", "last", F.expr("INTERVAL 1 DAY"))).alias("day"), "*"
     )
-    return days.join(per_day, "trade_date", "left").select(
-        "trade_date",
-        F.coalesce(F.col("gold_rows"), F.lit(0)).alias("gold_rows"),
-        "last_window_end",
-        (F.coalesce(F.col("gold_rows"), F.lit(0)) > 0).alias("has_data"),
+    has_data = F.col("day") == F.col("trade_date")
+    return days.select(
+        F.col("day").alias("trade_date"),
+        F.when(has_data, F.col("gold_rows")).otherwise(0).alias("gold_rows"),
+        F.when(has_data, F.col("last_window_end")).alias("last_window_end"),
+        has_data.alias("has_data"),
     )
 
 
