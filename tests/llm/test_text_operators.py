@@ -267,3 +267,12 @@ def test_personal_data_matches_plain_patterns_and_is_masked(spark):
         None,
         "order 12 of 30",
     ]
+
+
+def test_addresses_with_zero_parts_are_found(spark):
+    # Made-up texts.
+    texts = ["at 10.0.0.1 now", "127.0.0.1", "00.000.0.255", "0.0.0.0", "0256.0.0.1", "192.168.000.01"]
+    docs = documents(spark, texts)
+    for row in pii.find_personal_data(docs).collect():
+        assert [tuple(s) for s in row["certain_spans"]] == plain_spans(row["text"])
+    assert pii.redact(docs.where("doc_id = 0")).first()["text"] == "at [IP] now"
