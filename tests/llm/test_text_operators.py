@@ -276,3 +276,11 @@ def test_addresses_with_zero_parts_are_found(spark):
     for row in pii.find_personal_data(docs).collect():
         assert [tuple(s) for s in row["certain_spans"]] == plain_spans(row["text"])
     assert pii.redact(docs.where("doc_id = 0")).first()["text"] == "at [IP] now"
+
+
+def test_numbers_written_in_short_groups_are_found(spark):
+    # Made-up numbers; the card is a well-known test number.
+    card = "4111111111111111"
+    texts = ["call +33 6 12 34 56 78", "+4 9 1 5 1 2 3 4 5 6", " ".join(card), "-".join(card)]
+    for row in pii.find_personal_data(documents(spark, texts)).collect():
+        assert [tuple(s) for s in row["certain_spans"]] == plain_spans(row["text"]) != []

@@ -47,12 +47,13 @@ PROPOSED = {
     "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
 }
 
-# What a text must contain to be worth searching for a kind.
+# What a text must contain to be worth searching for a kind: a part of every match, whether
+# taken by rule or proposed.
 NEEDS = {
     "email": r"@|[\[(]",
     "ip": r"[0-9]\.[0-9]",
-    "card": "[0-9]{2}",
-    "phone": r"[0-9]{3}",
+    "card": r"[0-9][\x20-]?[0-9]",
+    "phone": r"\+[0-9]|[0-9]{3}",
     "account": "[A-Z]{2}[0-9]{2}",
     "national_id": "-[0-9]{2}-",
     "secret": "[A-Za-z0-9_-]{20}",
