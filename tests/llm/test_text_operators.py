@@ -210,6 +210,19 @@ def test_toxic_words_are_learnt_and_found(spark):
     assert none < 0.01
 
 
+def test_copies_of_a_toxic_text_do_not_hide_rarer_toxic_words(spark):
+    # Made-up words stand for a long toxic text with many copies, and for insults of any length.
+    rng = random.Random(8)
+    long_text = " ".join(f"{a}{b}{c}{a}ordinary" for a, b, c in itertools.product("abcdef", repeat=3))
+    rare = [words_text(rng, 40) + (" zonkerly" if i % 2 else " qx") for i in range(40)]
+    clean = [words_text(rng, 40) for _ in range(200)]
+    texts = [*[long_text] * 100, *rare, *clean]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 140)) for i in range(len(texts))], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(docs, labels).collect()}
+    assert all((scores[i] >= 0.3) == (i < 140) for i in range(len(texts)) if i >= 100)
+
+
 def test_article_text_is_kept_whole(spark):
     page = (
         "<title>T</title><nav><a href=/>Home</a></nav><div class='ad'>Cheap shoes for all of you.</div>"

@@ -8,7 +8,7 @@ texts, and a linear classifier trained on those labels scores every text by whic
 voters fire and how often.
 
 Labels are read from the given training rows only, of which at most ``TRAINING_ROWS`` are
-used; a text's score depends on nothing but the text. Null and empty texts get the score of a
+used, and repeated texts count once; a text's score depends on nothing but the text. Null and empty texts get the score of a
 text on which no voter fires. Without toxic training rows every score is 0.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ from pyspark.sql.functions import arrow_udf
 
 from tradelake.llm.common import bound_batches, stored
 
-# Bounds of the model, not of the texts that it scores.
+# A bound of the model, not of the texts that it scores.
 TRAINING_ROWS = 10_000
-MAX_VOTERS = 96
 
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 12
 WORD_END = "$"
@@ -45,20 +45,30 @@ class Voters:
 
     patterns: tuple[str, ...]
 
-    def fire(self, text: str | None) -> np.ndarray:
-        """How many words of a whole text each voter fires on."""
-        counts = np.zeros(len(self.patterns))
-        places = {p: i for i, p in enumerate(self.patterns)}
-        lengths = sorted({len(p) for p in self.patterns})
+    @cached_property
+    def places(self) -> dict[str, int]:
+        return {p: i for i, p in enumerate(self.patterns)}
+
+    @cached_property
+    def lengths(self) -> list[int]:
+        return sorted({len(p) for p in self.patterns})
+
+    def fired(self, text: str | None) -> list[int]:
+        """The voters that fire on the words of a whole text, once for every word."""
+        found = []
         for word in WORDS.findall((text or "").lower()):
             whole = word + WORD_END
-            for length in lengths:
+            for length in self.lengths:
                 if length > len(whole):
                     break
-                place = places.get(whole[:length])
+                place = self.places.get(whole[:length])
                 if place is not None:
-                    counts[place] += 1
-        return counts
+                    found.append(place)
+        return found
+
+    def counts(self, fired: list[int]) -> np.ndarray:
+        """How many words each voter fires on."""
+        return np.bincount(np.array(fired, dtype=np.int64), minlength=len(self.patterns)).astype(float)
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -75,13 +85,14 @@ class Classifier:
     intercept: float
 
     def score(self, text: str | None) -> float:
-        margin = self.intercept + float(features(self.voters.fire(text)) @ self.weights)
+        margin = self.intercept + float(features(self.voters.counts(self.voters.fired(text))) @ self.weights)
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
 def find_voters(training: DataFrame, toxic_texts: int) -> Voters:
-    """Words and word beginnings that occur almost only in toxic texts.
+    """All words and word beginnings that occur almost only in toxic texts.
 
+    ``training`` holds every text once, so a text's copies do not make its words typical.
     Of beginnings with the same occurrences the longest is used, so a slur does not condemn
     the harmless words that start like it; a pattern covered by a shorter one is left out.
     """
@@ -93,22 +104,23 @@ def find_voters(training: DataFrame, toxic_texts: int) -> Voters:
     )
     whole = F.concat("word", F.lit(WORD_END))
     longest = F.least(F.length(whole), F.lit(LONGEST_BEGINNING))
-    beginnings = F.transform(F.sequence(F.lit(SHORTEST_BEGINNING), longest), lambda n: F.substr(whole, F.lit(1), n))
+    beginnings = F.when(
+        F.length("word") >= SHORTEST_BEGINNING,
+        F.transform(F.sequence(F.lit(SHORTEST_BEGINNING), longest), lambda n: F.substr(whole, F.lit(1), n)),
+    ).otherwise(F.array().cast("array<string>"))
     typical = (
-        occurrences.where(F.length("word") >= SHORTEST_BEGINNING)
+        occurrences.where(F.length("word") > 0)
         .select("toxic", "texts", F.explode(F.array_distinct(F.concat(beginnings, F.array(whole)))).alias("pattern"))
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .where(F.col("toxic") >= max(2, MIN_TOXIC_TEXTS * toxic_texts))
         .where(F.col("toxic") >= MIN_TOXIC_SHARE * F.col("texts"))
         .orderBy(F.desc("toxic"), F.desc(F.length("pattern")), "pattern")
-        .limit(20 * MAX_VOTERS)
     )
     found = {row["pattern"]: row["toxic"] for row in typical.collect()}
     longer = {(p[:n], t) for p, t in found.items() for n in range(SHORTEST_BEGINNING, len(p))}
-    closed = [p for p, t in found.items() if (p, t) not in longer]
-    chosen = [p for p in closed if not any(p[:n] in closed for n in range(SHORTEST_BEGINNING, len(p)))]
-    return Voters(tuple(chosen[:MAX_VOTERS]))
+    closed = {p: t for p, t in found.items() if (p, t) not in longer}
+    return Voters(tuple(p for p in closed if not any(p[:n] in closed for n in range(SHORTEST_BEGINNING, len(p)))))
 
 
 def label_model(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
@@ -140,24 +152,26 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Fit voters, label model and classifier on ``labels(doc_id, toxic)``.
 
     Rows are chosen by a hash of their id. At most ``TRAINING_ROWS`` small rows are broadcast,
-    so the documents are not shuffled.
+    so the documents are not shuffled. A text whose copies are labelled both ways gets the
+    label of most of them.
     """
     spark = docs.sparkSession
     chosen = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     known = chosen.select(F.col("doc_id").alias(doc_id), F.col("toxic").cast("long"))
     labelled = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(known), doc_id)
-    training = stored(labelled.select("text", "toxic"), "toxicity-training")
+    texts = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
+    training = stored(texts, "toxicity-training")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     voters = find_voters(training, toxic)
     if not voters.patterns or toxic == total:
         return Classifier(Voters(()), np.zeros(0), -500.0 if toxic < total or not total else 500.0)
 
-    @arrow_udf("array<double>")
+    @arrow_udf("array<int>")
     def fire(texts: pa.Array) -> pa.Array:
-        return pa.array([voters.fire(t.as_py()) for t in texts], pa.list_(pa.float64()))
+        return pa.array([voters.fired(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     cast = bound_batches(training).select(fire("text"), F.col("toxic").cast("double")).collect()
-    counts = np.array([row[0] for row in cast])
+    counts = np.array([voters.counts(row[0]) for row in cast])
     posterior = label_model((counts > 0).astype(float), np.array([row[1] for row in cast]))
     weights, intercept = fit_linear(features(counts), posterior)
     return Classifier(voters, weights, intercept)
