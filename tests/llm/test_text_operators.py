@@ -234,6 +234,19 @@ def test_article_text_is_kept_whole(spark):
     assert found == {1: "A & B\n\nOne two.\n\nYes.\n\nLast words.", 2: "", 3: "", 4: ""}
 
 
+def test_marked_wrappers_do_not_hide_the_article(spark):
+    text = "<p>Long ago the people of the hill carried water from the well to every house in the town.</p>"
+    wrapped = [
+        f"<body class='has-sidebar'><article>{text}</article>",
+        f"<div class='no-sidebar'><article>{text}</article></div>",
+        f"<article class='comments-open'>{text}</article>",
+        f"<form><nav><a href=/>Home</a></nav><article>{text}</article></form>",
+        f"<div class='sidebar'><main>{text}</main></div>",
+    ]
+    tree = html_text.train(spark)
+    assert [html_text.main_text(page, tree) for page in wrapped] == [text[3:-4]] * len(wrapped)
+
+
 def test_tree_fits_its_labelled_pages(spark):
     tree = html_text.train(spark)
     for page in html_text.LABELLED:

@@ -42,6 +42,12 @@ AROUND_NAMES = set(
     "footer header login masthead menu modal nav navbar navigation newsletter notice popup promo related reply "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside those in a name; "has-sidebar" or "comments-open" only describe a page.
+BESIDE_NAMES = set(
+    "area article articles bar block body bottom box button buttons col column container content entry form group icons "
+    "inner item items latest left links list main more page panel policy post posts recent right section signup site slot "
+    "stories story text top wrap wrapper".split()
+)
 ARTICLE_NAMES = set("article body content entry main post story text".split())
 
 
@@ -51,9 +57,10 @@ class Block:
 
     text: str
     linked: int
-    around: int
+    around: frozenset[tuple[int, str]]
     article: int
     heading: int
+    in_article: bool
 
     @property
     def words(self) -> int:
@@ -64,6 +71,12 @@ class Block:
         return self.linked / len(self.text)
 
 
+def names_surroundings(name: str) -> bool:
+    """Whether a whole class, id or role names a part of the page around its article."""
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & AROUND_NAMES) and words <= AROUND_NAMES | BESIDE_NAMES
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks while keeping track of the open elements."""
 
@@ -72,6 +85,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[int, ...]]] = []
         self.depth = {"silent": 0, "link": 0, "around": 0, "article": 0, "heading": 0}
+        self.around: list[tuple[int, str]] = []
+        self.elements = 0
         self.counts: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = 0
@@ -80,9 +95,9 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             depth = self.depth
-            self.blocks.append(
-                Block(text, min(self.linked, len(text)), depth["around"], depth["article"], depth["heading"])
-            )
+            linked, around = min(self.linked, len(text)), frozenset(self.around)
+            in_article = any(self.counts.get(tag) for tag in ARTICLE)
+            self.blocks.append(Block(text, linked, around, depth["article"], depth["heading"], in_article))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,16 +109,21 @@ class _Blocks(HTMLParser):
             return
         if tag in REPEATED and self.counts.get(tag):
             self.close_repeated(tag)
-        names = {n for k, v in attrs if k in ("class", "id", "role") for n in re.split(r"[^a-z]+", (v or "").lower())}
+        whole = [n for k, v in attrs if k in ("class", "id", "role") for n in (v or "").lower().split()]
+        names = {word for name in whole for word in re.split(r"[^a-z]+", name)}
+        named = tag not in ("html", "body") and any(map(names_surroundings, whole))
         own_header = tag == "header" and not self.depth["article"]
         marks = (
             tag in NO_TEXT,
             tag == "a",
-            tag in AROUND or own_header or bool(names & AROUND_NAMES),
+            tag in AROUND or own_header or named,
             tag in ARTICLE or bool(names & ARTICLE_NAMES),
             tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
         )
         self.open.append((tag, marks))
+        self.elements += 1
+        if marks[2]:
+            self.around.append((self.elements, tag))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         for name, mark in zip(self.depth, marks, strict=True):
             self.depth[name] += mark
@@ -120,6 +140,8 @@ class _Blocks(HTMLParser):
         while len(self.open) > back:
             tag, marks = self.open.pop()
             self.counts[tag] -= 1
+            if marks[2]:
+                self.around.pop()
             for name, mark in zip(self.depth, marks, strict=True):
                 self.depth[name] -= mark
 
@@ -145,14 +167,32 @@ def text_blocks(html: str | None) -> list[Block]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    wrappers = page_wrappers(parser.blocks)
+    for block in parser.blocks:
+        block.around -= wrappers
     return parser.blocks
 
 
+def page_wrappers(blocks: list[Block]) -> frozenset[tuple[int, str]]:
+    """Elements that look like surroundings but enclose the article, such as a form around the page.
+
+    The article's text is sought in article elements, then in what at most forms enclose, then
+    in elements named like articles. What encloses its least enclosed, longest block is a wrapper.
+    """
+    prose = [b for b in blocks if b.link_density < 0.5]
+    own = (
+        [b for b in prose if b.in_article]
+        or [b for b in prose if all(tag == "form" for _, tag in b.around)]
+        or [b for b in prose if b.article]
+    )
+    return min(own, key=lambda b: (len(b.around), -len(b.text))).around if own else frozenset()
+
+
 def features(blocks: list[Block]) -> list[list[float]]:
     """Per block: its words, link density and surroundings, and both of its neighbours'."""
     shape = [(0.0, 0.0), *((float(b.words), b.link_density) for b in blocks), (0.0, 0.0)]
     return [
-        [*shape[i + 1], *shape[i], *shape[i + 2], float(b.around > 0), float(b.article > 0), float(b.heading > 0)]
+        [*shape[i + 1], *shape[i], *shape[i + 2], float(bool(b.around)), float(b.article > 0), float(b.heading > 0)]
         for i, b in enumerate(blocks)
     ]
 
@@ -198,6 +238,16 @@ LABELLED = (
         f"<nav><a href=/>Home</a></nav><article><h1>Dams</h1><p>{LONG} below.</p><p>So what.",
         ("Dams", f"{LONG} below.", "So what."),
     ),
+    LabelledPage(
+        f"<body class=has-sidebar><form><nav><a href=/>Home</a></nav><div class=no-sidebar><article class=comments-open>"
+        f"<h1>Weirs</h1><p>{LONG} again.</p><p>Good.</p><div class=comments><p>{LONG}, sure.</p></div></article></div>"
+        f"<div class=site-footer><p>{LONG} since.</p></div></form>",
+        ("Weirs", f"{LONG} again.", "Good."),
+    ),
+    LabelledPage(
+        f"<form><nav><a href=/>Home</a></nav><p>{LONG} up.</p><p>{LONG} down.</p><footer>&copy; Mill Post</footer></form>",
+        (f"{LONG} up.", f"{LONG} down."),
+    ),
     LabelledPage("<article><p>Closed.</p></article>", ("Closed.",)),
     LabelledPage("<nav><a href=/>Home</a></nav><article><p>All dry now.</p></article>", ("All dry now.",)),
 )
