@@ -20,6 +20,7 @@ from tradelake.llm import (
     html_text,
     pii,
     quality,
+    queries,
     sharding,
     simhash,
     token_counts,
@@ -149,6 +150,20 @@ def test_every_assistant_turn_is_read_back_once(spark):
     assert second["text"][second["loss_start"] : second["loss_end"]] == "a:b"
 
 
+def test_formatted_characters_count_every_example_with_its_context(spark):
+    # Made-up chat turns.
+    roles = ["user", "assistant", "user", "assistant", "user"]
+    rows = [(1, i, role, f"text {i}") for i, role in enumerate(roles)] + [(2, 0, "user", "hi"), (None, 0, "assistant", "é")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: r for r in queries.chat_round_trip(turns).collect()}
+    formatted = [f"### {role}: text {i}</turn>\n" for i, role in enumerate(roles)]
+    assert found[1]["formatted_chars"] == len("".join(formatted[:2])) + len("".join(formatted[:4]))
+    assert found[1]["loss_sha256"] == hashlib.sha256(b"text 1text 3").hexdigest()
+    assert (found[1]["n_turns"], found[1]["loss_chars"]) == (5, 12)
+    assert (found[2]["n_turns"], found[2]["loss_chars"], found[2]["formatted_chars"]) == (1, 0, 0)
+    assert (found[None]["n_turns"], found[None]["loss_chars"]) == (1, 1)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer

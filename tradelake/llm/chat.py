@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.llm.common import MAX_BATCH_BYTES
+
 TRAINED_ROLE = "assistant"
 START, COLON, END = "### ", ": ", "</turn>\n"
 
@@ -103,18 +105,23 @@ def example_texts(segments: DataFrame) -> DataFrame:
     repeats every context, so its size grows with the square of a conversation's length.
     """
 
+    names = ["conv_id", "example", "text", "loss_start", "loss_end"]
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conversation, text = None, ""
+        done, chars = [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.start == 0 and row.context_turns == 0:
                     conversation, text = row.conv_id, ""
                 text += row.segment
                 if row.trained:
-                    yield pd.DataFrame(
-                        [(conversation, row.example, text, row.loss_start, row.loss_end)],
-                        columns=["conv_id", "example", "text", "loss_start", "loss_end"],
-                    )
+                    done.append((conversation, row.example, text, row.loss_start, row.loss_end))
+                    chars += len(text)
+                if chars > MAX_BATCH_BYTES // 4:
+                    yield pd.DataFrame(done, columns=names)
+                    done, chars = [], 0
+        yield pd.DataFrame(done, columns=names)
 
     kind = segments.schema["conv_id"].dataType.simpleString()
     ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "context_turns")

@@ -25,7 +25,7 @@ from tradelake.llm import (
     token_counts,
     toxicity,
 )
-from tradelake.llm.common import bound_batches
+from tradelake.llm.common import bound_batches, same_row
 from tradelake.sources.tables import read_table
 
 
@@ -119,18 +119,54 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Digests of every conversation as read back from its formatted training examples.
+    """Digests of every conversation's turns and of the replies in its written-out examples.
 
-    SHA-256 needs a conversation's text in order, so each passes through one task turn by turn;
-    the task keeps a running hash, not the text.
+    ``formatted_chars`` counts the examples' texts, each with all turns before its reply.
     """
+    segments = bound_batches(chat.format_turns(conversations))
+    ordered = chat.read_turns(segments).repartition("conv_id").sortWithinPartitions("conv_id", "context_turns")
+    turns = _digests(
+        ordered.select(
+            "conv_id",
+            F.col("context_turns").alias("place"),
+            F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("part"),
+            F.lit(0).alias("chars"),
+        )
+    ).select("conv_id", F.col("parts").alias("n_turns"), F.col("sha256").alias("turns_sha256"))
+    reply = F.substr("text", (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int"))
+    examples = _digests(
+        chat.example_texts(segments).select(
+            "conv_id",
+            F.col("example").alias("place"),
+            chat.unescaped(reply).alias("part"),
+            F.length("text").alias("chars"),
+        )
+    )
+    return turns.join(examples, same_row(turns, examples, "conv_id"), "left").select(
+        turns["conv_id"],
+        "n_turns",
+        "turns_sha256",
+        F.coalesce("part_chars", F.lit(0)).alias("loss_chars"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("loss_sha256"),
+        F.coalesce("chars", F.lit(0)).alias("formatted_chars"),
+    )
+
+
+def _digests(parts: DataFrame) -> DataFrame:
+    """One row per conversation from ``parts(conv_id, place, part, chars)``.
+
+    SHA-256 needs the parts in order, so a conversation's rows must follow each other in one
+    task, the first with place 0; the task keeps a running hash, not the text.
+    """
+    kind = parts.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "parts", "sha256", "part_chars", "chars"]
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         for batch in batches:
             done = []
             for row in batch.itertuples(index=False):
-                if row.context_turns == 0:
+                if row.place == 0:
                     if current:
                         done.append(current.row())
                     current = _Digest(row.conv_id)
@@ -139,33 +175,25 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         if current:
             yield pd.DataFrame([current.row()], columns=names)
 
-    turns = bound_batches(chat.read_turns(chat.format_turns(conversations)))
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    schema = (
-        f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
-    names = [part.split()[0] for part in schema.split(", ")]
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "context_turns").mapInPandas(digest, schema)
+    return parts.mapInPandas(digest, f"conv_id {kind}, parts long, sha256 string, part_chars long, chars long")
 
 
 class _Digest:
-    """Running counts and hashes of one conversation."""
+    """Running counts and hash of one conversation."""
 
     def __init__(self, conv_id):
         self.conv_id = None if pd.isna(conv_id) else conv_id
-        self.turns = self.loss_chars = self.chars = 0
-        self.all, self.loss = hashlib.sha256(), hashlib.sha256()
+        self.parts = self.part_chars = self.chars = 0
+        self.hash = hashlib.sha256()
 
-    def add(self, turn) -> None:
-        self.turns += 1
-        self.chars += turn.segment_chars
-        self.all.update(f"{turn.role}\n{turn.text}\n".encode())
-        if isinstance(turn.reply, str):
-            self.loss_chars += len(turn.reply)
-            self.loss.update(turn.reply.encode())
+    def add(self, row) -> None:
+        self.parts += 1
+        self.part_chars += len(row.part)
+        self.chars += row.chars
+        self.hash.update(row.part.encode())
 
     def row(self) -> tuple:
-        return self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+        return self.conv_id, self.parts, self.hash.hexdigest(), self.part_chars, self.chars
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
