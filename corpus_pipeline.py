@@ -36,9 +36,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document in place of its text."""
-    tokens = bpe.encode_documents(docs).withColumn("n_tokens", F.size("token_ids"))
-    return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Token ids of every document in place of its text, and the digest of the text they decode to."""
+    tokens = bpe.decode_documents(bpe.encode_documents(docs)).withColumn("n_tokens", F.size("token_ids"))
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
+    return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids", decoded)
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """The corpus stages on small tables with planted cases. All texts here are made up."""
 
+import hashlib
 import random
 
 import pytest
@@ -52,6 +53,7 @@ def test_stages_remove_what_they_name_and_keep_the_rest(spark, tables):
     ids = spark.createDataFrame([(i, rows[i]["token_ids"]) for i in GOOD], "doc_id long, token_ids array<int>")
     assert {r["doc_id"]: r["decoded"] for r in bpe.decode_documents(ids).collect()} == {i: texts[i] for i in GOOD}
     assert all(r["n_tokens"] == len(r["token_ids"]) for r in rows.values())
+    assert all(rows[i]["decoded_sha256"] == hashlib.sha256(texts[i].encode()).hexdigest() for i in GOOD)
 
 
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
