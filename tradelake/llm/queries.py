@@ -10,22 +10,26 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import (
     bpe,
+    centroids,
     chat,
     decontamination,
+    divergence,
     html_text,
     pii,
     quality,
     sharding,
     simhash,
     token_counts,
+    token_files,
     toxicity,
 )
 from tradelake.llm.common import bound_batches, same_row
+from tradelake.session import run_folder
 from tradelake.sources.tables import read_table
 
 
@@ -209,6 +213,39 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "n_tokens", characters.alias("n_chars"))
 
 
+def token_id_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in token-id files, as read back from them."""
+    folder = folder or run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and distance of every embedding, with the tightness and digest of its cluster."""
+    found, means = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = [(j, hashlib.sha256(",".join(map(str, mean)).encode()).hexdigest()) for j, mean in enumerate(means)]
+    tightness = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("d")).collect()
+    by_cluster = {row.cluster: int(row.d) for row in tightness}
+    facts = [(j, by_cluster.get(j, 0), sum(by_cluster.values()), digest) for j, digest in digests]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's word use departs from the other sources of its language, and by which terms."""
+    usage = divergence.source_usage(read_table(spark, data_dir, "documents"))
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "other")
+    pairs = divergence.source_pairs(usage).withColumn("rank", F.row_number().over(order))
+    terms = divergence.typical_terms(usage)
+    return pairs.select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", "rank").unionByName(
+        terms.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
+    )
+
+
 TOXIC_FROM = 0.3
 
 
