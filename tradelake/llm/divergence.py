@@ -1,8 +1,8 @@
 """How far the word use of each source departs from the others of its language.
 
-Each term carries its language, so one ``CountVectorizer`` keeps the frequent terms of every
-language at once, and its sparse vectors are summed by source. Each source gives each kept term
-of its language a share in parts per ``SCALE``, with one added to every count. The divergence of
+A ``CountVectorizer`` per language keeps its frequent terms, and its sparse vectors are summed by
+source. Each source gives each kept term of its language a share in parts per ``SCALE``, with one
+added to every count. The divergence of
 shares p from shares q adds up (p - q)^2 / q over all kept terms, in whole numbers throughout.
 
 Most terms are absent from most sources. Pairs of sources are therefore compared term by term
@@ -10,15 +10,15 @@ only where both use the term; all other terms follow from how many terms a sourc
 often. Each task adds up its own terms, so no term or source is gathered whole.
 
 Null texts, languages and sources count as empty text. A source without terms still takes part.
-Languages without kept terms have divergence 0. The vocabulary is held on the driver and on each
-executor while the vectors are built, as ``CountVectorizer`` needs it.
+Languages without kept terms have divergence 0. One language's vocabulary at a time is held on
+the driver and on each executor, as ``CountVectorizer`` needs it.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,17 +26,16 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tradelake.llm.bpe import spread
-from tradelake.llm.common import stored
+from tradelake.llm.common import bound_batches, stored
 from tradelake.operators.joins import join_small
 
 SCALE = 1_000_000_000
 EVERYTHING = 2**31 - 1
-# All ASCII characters but letters.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-# Terms hold no space, so the last one ends the language.
-LANG_END = " "
+# What each byte of a text becomes: ASCII letters small, other ASCII a gap between terms (0).
+TERM_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(128)] + [*range(128, 256)], np.uint8)
 # Pairs of sources that a task compares at once.
 PAIRS_AT_ONCE = 2_000_000
 
@@ -54,19 +53,28 @@ class Usage:
     terms: DataFrame
 
 
-def _terms(text: Column, lang: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    found = F.array_remove(F.split(lowered, BETWEEN_TERMS), "")
-    return F.transform(found, lambda term: F.concat(lang, F.lit(LANG_END), term))
+def _term_lists(texts: pa.Array) -> pa.Array:
+    """The terms of each text, cut for all texts of a batch at once."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    small = TERM_BYTES[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]]
+    ends = ends - ends[0]
+    inside = small > 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = ends[:-1][np.diff(ends) > 0]
+    begins[first] = inside[first]
+    starts = np.flatnonzero(begins)
+    letters = np.concatenate([[0], np.cumsum(inside, dtype=np.int32)])
+    offsets = np.append(letters[starts], letters[-1]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(small[inside])])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ends), pa.int32()), words)
 
 
-def vocabulary(spark: SparkSession, model: CountVectorizerModel) -> DataFrame:
-    """``index``, ``lang`` and ``term`` of every kept term."""
-    words = model.vocabulary
-    listed = spark.createDataFrame(pa.table({"index": pa.array(range(len(words)), pa.int32()), "word": pa.array(words, pa.string())}))
-    term = F.substring_index("word", LANG_END, -1)
-    lang = F.substr("word", F.lit(1), F.length("word") - F.length(term) - 1)
-    return listed.select("index", lang.alias("lang"), term.alias("term"))
+def _vocabulary(spark: SparkSession, lang: str, model: CountVectorizerModel) -> DataFrame:
+    """``lang``, ``index`` and ``term`` of every kept term of a language."""
+    terms = pa.array(model.vocabulary, pa.string())
+    listed = spark.createDataFrame(pa.table({"index": pa.array(range(len(terms)), pa.int32()), "term": terms}))
+    return listed.select(F.lit(lang).alias("lang"), "index", "term")
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -82,32 +90,33 @@ def gap(p: Column, q: Column) -> Column:
 
 def source_usage(docs: DataFrame, min_docs: int = 3) -> Usage:
     """Count the kept terms (in at least ``min_docs`` documents of their language) by source."""
-    lang, source, text = (F.coalesce(F.col(c), F.lit("")) for c in ("lang", "source", "text"))
-    rows = docs.select(lang.alias("lang"), source.alias("source"), _terms(text, lang).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=EVERYTHING).fit(
-        rows.select("terms")
-    )
+    spark = docs.sparkSession
+    lang, source, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text"))
+    terms = arrow_udf(_term_lists, "array<string>")
+    rows = bound_batches(docs).select(lang, source, text)
+    every = stored(docs.select(lang, source).distinct(), "sources")
     sparse = F.unwrap_udt("counts")
     entries = F.inline(F.arrays_zip(sparse["indices"].alias("index"), sparse["values"].alias("n")))
-    by_source = (
-        model.transform(rows)
-        .select("lang", "source", entries)
-        .groupBy("lang", "source", "index")
-        .agg(F.sum(F.col("n").cast("long")).alias("n"))
-    )
-    counts = stored(by_source, "term-counts")
-    known = stored(vocabulary(docs.sparkSession, model), "vocabulary")
+    empty = spark.createDataFrame([], "lang string, source string, index int, n long")
+    counts, known = [empty], [spark.createDataFrame([], "lang string, index int, term string")]
+    for (one,) in sorted(every.select("lang").distinct().collect()):
+        own = rows.where(F.col("lang") == one).select("lang", "source", terms("text").alias("terms"))
+        vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=EVERYTHING)
+        model = vectorizer.fit(own.select("terms"))
+        by_source = model.transform(own).select("lang", "source", entries).groupBy("lang", "source", "index")
+        counts.append(stored(by_source.agg(F.sum(F.col("n").cast("long")).alias("n")), "term-counts"))
+        known.append(stored(_vocabulary(spark, one, model), "vocabulary"))
+    counts, known = reduce(DataFrame.unionByName, counts), reduce(DataFrame.unionByName, known)
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     kept = known.groupBy("lang").agg(F.count("*").alias("kept"))
-    every = docs.select(lang.alias("lang"), source.alias("source")).distinct()
     sources = every.join(totals, ["lang", "source"], "left").join(kept, "lang", "left").na.fill(0, ["total", "kept"])
     absent = share(F.lit(0), F.col("total"), F.col("kept"))
-    sources = stored(sources.withColumn("absent", absent), "sources")
+    sources = stored(sources.withColumn("absent", absent), "source-totals")
     sources = stored(sources.withColumn("source_id", F.monotonically_increasing_id()), "numbered-sources")
     shares = join_small(counts, sources, ["lang", "source"], "inner")
     use = F.struct("source_id", "n", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"), "absent")
-    terms = shares.groupBy("index").agg(F.collect_list(use).alias("uses")).join(known, "index")
-    return Usage(sources, stored(terms.select("lang", "term", "uses"), "term-uses"))
+    used = shares.groupBy("lang", "index").agg(F.collect_list(use).alias("uses")).join(known, ["lang", "index"])
+    return Usage(sources, stored(used.select("lang", "term", "uses"), "term-uses"))
 
 
 def _gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
