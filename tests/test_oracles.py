@@ -31,7 +31,13 @@ CASES = [
     (quality.price_outliers, quality.PRICE_OUTLIERS_SQL),
     (quality.gold_after_quarantine, quality.GOLD_AFTER_QUARANTINE_SQL),
     (quality.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    (quality.price_baseline_update, quality.BASELINE_UPDATE_SQL),
+    (quality.last_window_screening, quality.LAST_WINDOW_SCREENING_SQL),
+    (analytics.feed_outages, analytics.FEED_OUTAGES_SQL),
+    (reports.daily_market_movers, reports.MARKET_MOVERS_SQL),
+    (reports.symbol_comovement, reports.COMOVEMENT_SQL),
     (streams.gold_aggregation, streams.GOLD_STREAMED_SQL),
+    (streams.topic_replay_rebuild, streams.GOLD_STREAMED_SQL),
 ]
 
 

@@ -27,6 +27,49 @@ def price_baseline(trades: DataFrame) -> DataFrame:
     )
 
 
+def updated_baseline(baselines: DataFrame, trades: DataFrame) -> DataFrame:
+    """Stored baselines brought up to date with the trades that arrived after each was computed.
+
+    Counts, means and deviations of the stored history and of the new trades are merged, so the
+    history is not read again. A symbol without a baseline takes all its trades. A stored row
+    without trades or with a mean that is not finite holds no history; one without new trades
+    stays as it is. ``computed_at`` becomes the latest arrival, so repeating the update with the
+    same trades changes nothing.
+    """
+    since = baselines.select("symbol", F.col("computed_at").alias("since"))
+    arrived = join_small(trades.where(F.col("symbol").isNotNull()), since, "symbol", "left")
+    usable = is_finite(F.col("price")) & (F.col("since").isNull() | (F.col("ingest_timestamp") > F.col("since")))
+    new = (
+        arrived.where(usable)
+        .groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("new_count"),
+            F.avg("price").alias("new_mean"),
+            F.coalesce(F.var_samp("price"), F.lit(0.0)).alias("new_variance"),
+            F.max("ingest_timestamp").alias("new_time"),
+        )
+    )
+    held = (F.col("trade_count") >= 1) & F.coalesce(is_finite(F.col("mean_price")), F.lit(False))
+    old_count = F.when(held, F.col("trade_count")).otherwise(0)
+    count = old_count + F.col("new_count")
+    shift = F.when(held, F.col("new_mean") - F.col("mean_price")).otherwise(0.0)
+    # Squared distances from the mean; the stored ones are unknown if a deviation is missing.
+    old_squares = F.when(old_count > 1, F.col("stddev_price") * F.col("stddev_price") * (old_count - 1)).when(
+        old_count <= 1, F.lit(0.0)
+    )
+    squares = old_squares + F.col("new_variance") * (F.col("new_count") - 1) + shift * shift * old_count * F.col("new_count") / count
+    merged = {
+        "mean_price": F.col("new_mean") - shift * old_count / count,
+        "stddev_price": F.when(count > 1, F.sqrt(squares / (count - 1))),
+        "trade_count": count,
+        "computed_at": F.col("new_time"),
+    }
+    unchanged = F.col("new_count").isNull()
+    return baselines.join(new, "symbol", "full").select(
+        "symbol", *(F.when(unchanged, F.col(name)).otherwise(value).alias(name) for name, value in merged.items())
+    )
+
+
 def is_outlier(price: Column, mean: Column, stddev: Column, sigmas: float = OUTLIER_SIGMAS) -> Column:
     """Strictly more than ``sigmas`` deviations from the mean; never for NaN or a null baseline.
 

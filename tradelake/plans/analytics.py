@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import audits, gold, lag, outliers, reports
+from tradelake.operators import audits, gold, lag, outages, outliers, reports
 from tradelake.operators.dedup import first_arrivals
 from tradelake.session import use_utc
 from tradelake.sources.tables import read_table
@@ -41,6 +41,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.topic_offset_audit(read_table(spark, data_dir, "trade_messages"))
 
 
+def feed_outages(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Periods without any arrival, and how many trades made during each came after it."""
+    use_utc(spark)
+    return outages.feed_outages(read_table(spark, data_dir, "trades"), minutes)
+
+
 def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day and symbol: trades arriving later than the 30-second watermark delay."""
     return lag.late_arrivals_daily(_trades(spark, data_dir), 30.0)
@@ -291,3 +297,14 @@ SELECT b.symbol,
             ELSE (c.new_mean - b.mean_price) / b.stddev_price END AS shift_sd
 FROM price_baselines AS b JOIN c USING (symbol)
 """
+
+# Expected-result SQL (DuckDB): gaps of over 30 minutes between arrivals, and trades delayed by them.
+FEED_OUTAGES_SQL = """
+WITH times AS (SELECT DISTINCT ingest_timestamp AS t FROM trades),
+gaps AS (SELECT lag(t) OVER (ORDER BY t) AS a, t AS b FROM times),
+found AS (SELECT * FROM gaps WHERE epoch_us(b) - epoch_us(a) > 1800000000)
+SELECT a AS outage_start, b AS outage_end, (epoch_us(b) - epoch_us(a)) / 1e6 AS outage_s,
+       count(t.ingest_timestamp) AS delayed_trades, CAST(coalesce(sum(t.volume), 0) AS BIGINT) AS delayed_volume
+FROM found LEFT JOIN trades t ON t.trade_timestamp > a AND t.trade_timestamp < b AND t.ingest_timestamp >= b
+GROUP BY a, b
+"""

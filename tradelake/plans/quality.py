@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import outliers, quality
 from tradelake.operators.gold import window_metrics
+from tradelake.operators.history import screen_by_last_window
+from tradelake.operators.joins import materialize
 from tradelake.operators.layers import to_bronze
 from tradelake.schemas import (
     BASELINE_SCHEMA,
@@ -18,7 +20,7 @@ from tradelake.schemas import (
     SILVER_COLUMNS,
 )
 from tradelake.session import run_folder, use_utc
-from tradelake.sources.tables import read_layer, read_messages, read_table, write_layer
+from tradelake.sources.tables import folder_exists, read_layer, read_messages, read_table, write_layer
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +65,33 @@ def price_baseline_build(spark: SparkSession, data_dir: str, path: str | None =
     return read_layer(spark, out, BASELINE_SCHEMA)
 
 
+def price_baseline_update(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the price baseline table at ``path`` up to date with newly arrived trades.
+
+    A first run starts from the data folder's baselines.
+    """
+    use_utc(spark)
+    out = path or run_folder(spark, "price-baselines")
+    known = read_layer(spark, out, BASELINE_SCHEMA) if folder_exists(spark, out) else read_table(spark, data_dir, "price_baselines")
+    # Written aside before it replaces the table that it is made from.
+    updated = materialize(outliers.updated_baseline(known, read_table(spark, data_dir, "trades")))
+    write_layer(updated, out, mode="overwrite")
+    return read_layer(spark, out, BASELINE_SCHEMA)
+
+
+def last_window_screening(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Screen each trade against its symbol's last closed Gold window.
+
+    Quarantined outliers and all other trades are written to folders of their own under ``root``.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "window-screening")
+    tables = (read_table(spark, data_dir, name) for name in ("trades", "window_metrics", "price_baselines"))
+    screened = screen_by_last_window(*tables)
+    write_layer(screened, root, mode="overwrite", partition_by=["is_outlier"])
+    return spark.read.schema(screened.schema).parquet(root).select(*screened.columns)
+
+
 def gold_after_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Silver to Gold with validation: quarantine outliers against the stored baseline and
     aggregate only the kept trades into 30-second metrics.
@@ -182,3 +211,42 @@ PRICE_BASELINE_SQL = """
 SELECT symbol, avg(price) AS mean_price, stddev_samp(price) AS stddev_price, count(*) AS trade_count
 FROM trades WHERE symbol IS NOT NULL AND isfinite(price) GROUP BY symbol
 """
+
+# Expected-result SQL (DuckDB): stored baselines merged with the trades that arrived since.
+BASELINE_UPDATE_SQL = """
+WITH fresh AS (
+  SELECT t.symbol, count(*) AS n, avg(t.price) AS m, coalesce(var_samp(t.price), 0) AS v, max(t.ingest_timestamp) AS latest
+  FROM trades t LEFT JOIN price_baselines b ON t.symbol = b.symbol
+  WHERE t.symbol IS NOT NULL AND isfinite(t.price) AND (b.symbol IS NULL OR t.ingest_timestamp > b.computed_at)
+  GROUP BY t.symbol),
+both_parts AS (
+  SELECT coalesce(b.symbol, f.symbol) AS symbol, b.mean_price, b.stddev_price, b.trade_count, b.computed_at, f.n, f.m, f.v, f.latest,
+         CASE WHEN b.trade_count >= 1 AND isfinite(b.mean_price) THEN b.trade_count ELSE 0 END AS o
+  FROM price_baselines b FULL JOIN fresh f ON b.symbol = f.symbol),
+merged AS (
+  SELECT *, CASE WHEN o = 0 THEN m ELSE (mean_price * o + m * n) / (o + n) END AS mean,
+         CASE WHEN o > 1 THEN stddev_price ^ 2 * (o - 1) ELSE 0 END + v * (n - 1)
+           + CASE WHEN o > 0 THEN (m - mean_price) ^ 2 * o * n / (o + n) ELSE 0 END AS squares
+  FROM both_parts)
+SELECT symbol,
+       CASE WHEN n IS NULL THEN mean_price ELSE mean END AS mean_price,
+       CASE WHEN n IS NULL THEN stddev_price WHEN o + n > 1 THEN sqrt(squares / (o + n - 1)) END AS stddev_price,
+       CASE WHEN n IS NULL THEN trade_count ELSE o + n END AS trade_count,
+       CASE WHEN n IS NULL THEN computed_at ELSE latest END AS computed_at
+FROM merged
+"""
+
+# Expected-result SQL: every trade with its symbol's last closed window, found by an as-of join.
+LAST_WINDOW_SCREENING_SQL = """
+WITH one AS (
+  SELECT window_end, symbol, moving_avg_price,
+         row_number() OVER (PARTITION BY window_end, symbol
+                            ORDER BY total_volume DESC NULLS LAST, moving_avg_price DESC) AS n
+  FROM window_metrics WHERE isfinite(moving_avg_price)),
+placed AS (
+  SELECT t.*, w.window_end AS last_window_end, w.moving_avg_price AS last_window_price
+  FROM trades t ASOF LEFT JOIN (SELECT * FROM one WHERE n = 1) w
+    ON t.symbol = w.symbol AND t.trade_timestamp >= w.window_end)
+SELECT p.*, coalesce(abs(p.price - p.last_window_price) > 3 * b.stddev_price AND NOT isnan(p.price), false) AS is_outlier
+FROM placed p LEFT JOIN price_baselines b ON p.symbol = b.symbol
+"""

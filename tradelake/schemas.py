@@ -102,6 +102,9 @@ INGEST_DAY_COLUMN = "ingest_date"
 GOLD_DAY_COLUMN = "window_date"
 GOLD_BY_DAY_SCHEMA = StructType(GOLD_SCHEMA.fields + [StructField(GOLD_DAY_COLUMN, DateType())])
 
+# Gold after a repair: how many late trades each window has taken in.
+REPAIRED_GOLD_SCHEMA = StructType(GOLD_SCHEMA.fields + [StructField("late_trades", LongType())])
+
 BASELINE_SCHEMA = StructType(
     [
         StructField("symbol", StringType()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -98,6 +99,13 @@ class StreamRun:
         return rows
 
 
+    @property
+    def watermark(self) -> dt.datetime | None:
+        """The watermark under which the run's first micro-batch read its input."""
+        times = [(p.get("eventTime", {}) or {}).get("watermark") for p in self.progress]
+        return dt.datetime.fromisoformat(times[0]) if times and times[0] else None
+
+
 # Far shorter than the time in which a query fills its list of recent progress updates.
 PROGRESS_POLL_SECONDS = 0.2
 
