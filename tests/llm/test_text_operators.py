@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -325,3 +326,20 @@ def test_numbers_written_in_short_groups_are_found(spark):
     texts = ["call +33 6 12 34 56 78", "+4 9 1 5 1 2 3 4 5 6", " ".join(card), "-".join(card)]
     for row in pii.find_personal_data(documents(spark, texts)).collect():
         assert [tuple(s) for s in row["certain_spans"]] == plain_spans(row["text"]) != []
+
+
+def test_broken_pages_are_read_quickly_and_whole(spark):
+    tree = html_text.train(spark)
+    line = html_text.LONG
+    page = f"<article><h1>Locks</h1><p>{line}.</p>%s<p>{line} end.</p></article>"
+    whole = f"Locks\n\n{line}.\n\n{line} end."
+    for odd in ("<![foo]>", "<![if !IE]><![endif]>", "<![%x>", "<![ foo[>", "<!-- x -->"):
+        assert html_text.main_text(page % odd, tree) == whole
+    for name in ("reader-comments", "user-comments", "commentlist", "gdpr-notice", "alert alert-info"):
+        assert html_text.main_text(page % f'<div class="{name}"><p>{line}?</p></div>', tree) == whole
+    linked = html_text.main_text(page % "<p><a href=/t>All locks of the valley</a></p>", tree)
+    assert linked == f"Locks\n\n{line}.\n\nAll locks of the valley\n\n{line} end."
+    begun = time.process_time()
+    for part in ("<a ", '<a x="', "<!--x>", "<![CDATA[>", "<nav>x", "</a ", "&#"):
+        html_text.main_text(part * (1_000_000 // len(part)), tree)
+    assert time.process_time() - begun < 60

@@ -38,26 +38,40 @@ CONTAINERS = {"div", "article", "section", "main", "ul", "ol", "dl", "table", "n
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE = {"article", "main"}
 AROUND_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disclaimer "
     "footer header login masthead menu modal nav navbar navigation newsletter notice popup promo related reply "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # Words that may stand beside those in a name; "has-sidebar" or "comments-open" only describe a page.
 BESIDE_NAMES = set(
-    "area article articles bar block body bottom box button buttons col column container content entry form group icons "
-    "inner item items latest left links list main more page panel policy post posts recent right section signup site slot "
-    "stories story text top wrap wrapper".split()
+    "area article articles bar block body bottom box button buttons col column container content entry form gdpr group icons "
+    "info inner item items latest left links list main more page panel policy post posts reader readers recent right section "
+    "signup site slot stories story text top user users wrap wrapper".split()
 )
+TAG_BEGIN = re.compile("<[a-zA-Z/!?]")
 ARTICLE_NAMES = set("article body content entry main post story text".split())
 
 
+@dataclass(frozen=True, eq=False)
+class Around:
+    """An open element that usually lies around articles, and the next one outside it."""
+
+    outer: Around | None
+    tag: str
+
+    def __post_init__(self):
+        outer = self.outer
+        object.__setattr__(self, "depth", 1 + (outer.depth if outer else 0))
+        object.__setattr__(self, "only_forms", self.tag == "form" and (outer is None or outer.only_forms))
+
+
 @dataclass
 class Block:
     """A run of text without an element boundary inside, and what encloses it."""
 
     text: str
     linked: int
-    around: frozenset[tuple[int, str]]
+    around: Around | None
     article: int
     heading: int
     in_article: bool
@@ -85,17 +99,25 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[int, ...]]] = []
         self.depth = {"silent": 0, "link": 0, "around": 0, "article": 0, "heading": 0}
-        self.around: list[tuple[int, str]] = []
-        self.elements = 0
+        self.around: list[Around | None] = [None]
         self.counts: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """An unclosed comment hides the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Sections such as ``<![if IE]>`` are skipped like comments, whatever their name."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             depth = self.depth
-            linked, around = min(self.linked, len(text)), frozenset(self.around)
+            linked, around = min(self.linked, len(text)), self.around[-1]
             in_article = any(self.counts.get(tag) for tag in ARTICLE)
             self.blocks.append(Block(text, linked, around, depth["article"], depth["heading"], in_article))
         self.parts, self.linked = [], 0
@@ -121,9 +143,8 @@ class _Blocks(HTMLParser):
             tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
         )
         self.open.append((tag, marks))
-        self.elements += 1
         if marks[2]:
-            self.around.append((self.elements, tag))
+            self.around.append(Around(self.around[-1], tag))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         for name, mark in zip(self.depth, marks, strict=True):
             self.depth[name] += mark
@@ -164,16 +185,21 @@ class _Blocks(HTMLParser):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks of a whole page in order."""
     parser = _Blocks()
-    parser.feed(html or "")
+    # After the last ">" no tag is complete: the page's text ends where the next one begins.
+    # Each would otherwise be searched for its end through all that follows.
+    whole, end, rest = (html or "").rpartition(">")
+    parser.feed(whole + end + TAG_BEGIN.split(rest, maxsplit=1)[0])
     parser.close()
     parser.end_block()
     wrappers = page_wrappers(parser.blocks)
     for block in parser.blocks:
-        block.around -= wrappers
+        # An element that encloses the article encloses it with all that lies outside it.
+        if block.around in wrappers:
+            block.around = None
     return parser.blocks
 
 
-def page_wrappers(blocks: list[Block]) -> frozenset[tuple[int, str]]:
+def page_wrappers(blocks: list[Block]) -> set[Around]:
     """Elements that look like surroundings but enclose the article, such as a form around the page.
 
     The article's text is sought in article elements, then in what at most forms enclose, then
@@ -182,17 +208,22 @@ def page_wrappers(blocks: list[Block]) -> frozenset[tuple[int, str]]:
     prose = [b for b in blocks if b.link_density < 0.5]
     own = (
         [b for b in prose if b.in_article]
-        or [b for b in prose if all(tag == "form" for _, tag in b.around)]
+        or [b for b in prose if b.around is None or b.around.only_forms]
         or [b for b in prose if b.article]
     )
-    return min(own, key=lambda b: (len(b.around), -len(b.text))).around if own else frozenset()
+    found: set[Around] = set()
+    element = min(own, key=lambda b: (b.around.depth if b.around else 0, -len(b.text))).around if own else None
+    while element:
+        found.add(element)
+        element = element.outer
+    return found
 
 
 def features(blocks: list[Block]) -> list[list[float]]:
     """Per block: its words, link density and surroundings, and both of its neighbours'."""
     shape = [(0.0, 0.0), *((float(b.words), b.link_density) for b in blocks), (0.0, 0.0)]
     return [
-        [*shape[i + 1], *shape[i], *shape[i + 2], float(bool(b.around)), float(b.article > 0), float(b.heading > 0)]
+        [*shape[i + 1], *shape[i], *shape[i + 2], float(b.around is not None), float(b.article > 0), float(b.heading > 0)]
         for i, b in enumerate(blocks)
     ]
 
@@ -248,6 +279,11 @@ LABELLED = (
         f"<form><nav><a href=/>Home</a></nav><p>{LONG} up.</p><p>{LONG} down.</p><footer>&copy; Mill Post</footer></form>",
         (f"{LONG} up.", f"{LONG} down."),
     ),
+    LabelledPage(
+        f"<nav><a href=/>Home</a></nav><article><h1>Locks</h1><p>{LONG} then.</p><p><a href=/t>The full table of locks</a></p>"
+        f"<p><a href=/m>A map of the valley</a></p><p>{LONG} now.</p></article>",
+        ("Locks", f"{LONG} then.", "The full table of locks", "A map of the valley", f"{LONG} now."),
+    ),
     LabelledPage("<article><p>Closed.</p></article>", ("Closed.",)),
     LabelledPage("<nav><a href=/>Home</a></nav><article><p>All dry now.</p></article>", ("All dry now.",)),
 )
