@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradelake.llm import library_tokens, range_coder, token_files
+from tradelake.llm import bpe, library_tokens, range_coder, token_files, vocabulary
 
 # Made-up texts whose words, marks and spaces meet in every way the encoder must respect.
 ODD_TEXTS = [
@@ -108,3 +108,18 @@ def test_damaged_files_fail_the_read(spark, workdir):
 def test_an_empty_corpus(spark, workdir):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{workdir}/corpus")
     assert token_files.read_token_files(spark, f"{workdir}/corpus").count() == 0
+
+
+def test_byte_level_ids_do_not_depend_on_the_cuts(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        other = file.read()
+    rng = random.Random(4)
+    marks = ["a", "Bc", " ", "  ", "\n", "\t", "'s", " 's", ".", "7", "é", "\x00", "\x1c", "\xa0", "<|endoftext|>", "中", "\r\n"]
+    texts = ODD_TEXTS + ["".join(rng.choices(marks, k=rng.randrange(1, 30))) for _ in range(3000)]
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 500)
+    encoder = bpe.Encoder(vocabulary.Vocabulary.parse(other))
+    found = []
+    for at in range(0, len(texts), 100):
+        ids, sizes = encoder.encode(texts[at : at + 100])
+        found += [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == expected_ids(other, texts)

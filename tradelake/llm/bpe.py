@@ -12,6 +12,7 @@ one token. Decoding replaces bytes that are not UTF-8 by U+FFFD, and null by an
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -26,11 +27,24 @@ from tradelake.llm.vocabulary import OnWorkers, Vocabulary
 
 # Words remembered per task. The memory starts afresh when full; results do not depend on it.
 REMEMBERED_WORDS = 250_000
+REMEMBERED_CHUNKS = 200_000
 BLOCK_CHARACTERS = 1 << 20
 SHORT_WORD = 48
 NEVER = np.int64(1) << 40
 
 
+# A space before anything but white space begins a word, whatever comes before it.
+CHUNKS = re.compile(r"(?= \S)")
+NO_CHUNK = re.compile(r" \s|\x00")
+
+
+def chunks(text: str) -> list[str]:
+    """The text cut at spaces that begin words; no word crosses a cut."""
+    if NO_CHUNK.search(text):
+        return CHUNKS.split(text)
+    return text.replace(" ", "\x00 ").split("\x00")
+
+
 class Places(dict[str, int]):
     """Numbers words in the order in which they are first looked up."""
 
@@ -39,6 +53,33 @@ class Places(dict[str, int]):
         return place
 
 
+class Memory:
+    """Ids of the strings seen so far, all in one array."""
+
+    def __init__(self):
+        self.known = Places()
+        self.starts = self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def places(self, strings: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
+
+    def unlearnt(self) -> list[str]:
+        """Strings looked up since the last ``learn``, in the order of their places."""
+        return list(islice(reversed(self.known), len(self.known) - len(self.sizes)))[::-1]
+
+    def learn(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+
+    def look_up(self, places: np.ndarray, groups: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the strings at ``places``, and how many ids each group of strings has."""
+        sizes = self.sizes[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[spread(self.starts[places], sizes)], np.diff(ends[np.cumsum([0, *groups])])
+
+
 class Encoder:
     """Encodes words under one vocabulary."""
 
@@ -57,6 +98,7 @@ class Encoder:
         self.merges = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(vocabulary.merges.tolist())}
         self.made = made
         self.of_byte = np.array([vocabulary.ids[bytes([b])] for b in range(256)])
+        self.chunks = Memory()
         self.forget()
 
     def forget(self) -> None:
@@ -183,7 +225,18 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of whole texts in one array, and how many each text has."""
-        split = [self.vocabulary.words(text or "") for text in texts]
+        if len(self.chunks.known) > REMEMBERED_CHUNKS:
+            self.chunks = Memory()
+        # A special string with a space in it could be cut apart.
+        whole = any(" " in special for special in self.vocabulary.special)
+        split = [[text or ""] if whole else chunks(text or "") for text in texts]
+        places = self.chunks.places(list(chain.from_iterable(split)))
+        if new := self.chunks.unlearnt():
+            self.chunks.learn(*self.encode_words([self.vocabulary.words(chunk) for chunk in new]))
+        return self.chunks.look_up(places, [len(parts) for parts in split])
+
+    def encode_words(self, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one array, and how many each list of words has."""
         words = list(chain.from_iterable(split))
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
@@ -228,7 +281,7 @@ def encoded(spark: SparkSession, text: str | Column = "text", path: str | None =
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         parts = [encoder.get().encode(block) for block in blocks(texts)]
-        ids = np.concatenate([p[0] for p in parts])
+        ids = np.concatenate([p[0] for p in parts]).astype(np.int32)
         ends = np.cumsum(np.concatenate([[0], *(p[1] for p in parts)]))
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 

@@ -15,13 +15,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, compress, islice
+from itertools import chain, compress
 
 import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tradelake.llm.bpe import Places, spread
+from tradelake.llm.bpe import Memory
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -44,33 +44,6 @@ REMEMBERED_WORDS = 1_000_000
 WORDS_AT_ONCE = 1_000
 
 
-class Memory:
-    """Ids of the strings seen so far, all in one array."""
-
-    def __init__(self):
-        self.known = Places()
-        self.starts = self.sizes = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.uint32)
-
-    def places(self, strings: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
-
-    def unlearnt(self) -> list[str]:
-        """Strings looked up since the last ``learn``, in the order of their places."""
-        return list(islice(reversed(self.known), len(self.known) - len(self.sizes)))[::-1]
-
-    def learn(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-
-    def look_up(self, places: np.ndarray, groups: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the strings at ``places``, and how many ids each group of strings has."""
-        sizes = self.sizes[places]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[spread(self.starts[places], sizes)], np.diff(ends[np.cumsum([0, *groups])])
-
-
 class LibraryEncoder:
     """Encodes whole texts with one tokenizer of the library."""
 
