@@ -15,6 +15,7 @@ text on which no voter fires. Without toxic training rows every score is 0.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,11 +32,12 @@ TRAINING_ROWS = 10_000
 
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 12
 WORD_END = "$"
-MIN_TOXIC_SHARE = 0.8
-MIN_TOXIC_TEXTS = 0.01
+# A pattern is typical of toxic texts from this many of them, however many labels there are.
+MIN_TOXIC_TEXTS = 4
+MIN_TOXIC_SHARE = 0.9
 EM_ROUNDS = 50
 GIVEN_LABEL_ACCURACY = 0.95
-RIDGE, NEWTON_STEPS = 1e-5, 25
+RIDGE, NEWTON_STEPS, GRADIENT_STEPS = 1e-5, 25, 200
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -66,30 +68,49 @@ class Voters:
                     found.append(place)
         return found
 
-    def counts(self, fired: list[int]) -> np.ndarray:
-        """How many words each voter fires on."""
-        return np.bincount(np.array(fired, dtype=np.int64), minlength=len(self.patterns)).astype(float)
 
+@dataclass(frozen=True)
+class Votes:
+    """Which voters fire on which texts and on how many words: one entry per text and voter."""
+
+    texts: np.ndarray
+    voters: np.ndarray
+    words: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, fired: list[list[int]], voters: int) -> "Votes":
+        """From the voters that fire on each text, listed once per word."""
+        text = np.repeat(np.arange(len(fired)), [len(f) for f in fired])
+        voter = np.fromiter((v for f in fired for v in f), np.int64, len(text))
+        cells, words = np.unique(text * voters + voter, return_counts=True)
+        return cls(cells // max(voters, 1), cells % max(voters, 1), words.astype(float), (len(fired), voters))
 
-def features(counts: np.ndarray) -> np.ndarray:
-    """Each voter's vote and the logarithm of its count, for one text or a row per text."""
-    return np.concatenate([counts > 0, np.log1p(counts)], axis=-1)
+    def by_text(self, of_voter: np.ndarray, values: np.ndarray | float = 1.0) -> np.ndarray:
+        """Sums over the voters that fire on each text."""
+        return np.bincount(self.texts, of_voter[self.voters] * values, self.shape[0])
+
+    def by_voter(self, of_text: np.ndarray, values: np.ndarray | float = 1.0) -> np.ndarray:
+        """Sums over the texts that each voter fires on."""
+        return np.bincount(self.voters, of_text[self.texts] * values, self.shape[1])
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A linear classifier over ``features``."""
+    """A linear classifier over each voter's vote and the logarithm of its number of words."""
 
     voters: Voters
-    weights: np.ndarray
+    vote_weights: np.ndarray
+    word_weights: np.ndarray
     intercept: float
 
     def score(self, text: str | None) -> float:
-        margin = self.intercept + float(features(self.voters.counts(self.voters.fired(text))) @ self.weights)
+        fired, words = np.unique(np.array(self.voters.fired(text), np.int64), return_counts=True)
+        margin = self.intercept + self.vote_weights[fired].sum() + self.word_weights[fired] @ np.log1p(words)
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def find_voters(training: DataFrame, toxic_texts: int) -> Voters:
+def find_voters(training: DataFrame) -> Voters:
     """All words and word beginnings that occur almost only in toxic texts.
 
     ``training`` holds every text once, so a text's copies do not make its words typical.
@@ -113,7 +134,7 @@ def find_voters(training: DataFrame, toxic_texts: int) -> Voters:
         .select("toxic", "texts", F.explode(F.array_distinct(F.concat(beginnings, F.array(whole)))).alias("pattern"))
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where(F.col("toxic") >= max(2, MIN_TOXIC_TEXTS * toxic_texts))
+        .where(F.col("toxic") >= MIN_TOXIC_TEXTS)
         .where(F.col("toxic") >= MIN_TOXIC_SHARE * F.col("texts"))
         .orderBy(F.desc("toxic"), F.desc(F.length("pattern")), "pattern")
     )
@@ -123,27 +144,32 @@ def find_voters(training: DataFrame, toxic_texts: int) -> Voters:
     return Voters(tuple(p for p in closed if not any(p[:n] in closed for n in range(SHORTEST_BEGINNING, len(p)))))
 
 
-def label_model(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
-    """The probability of each text being toxic, from 0/1 ``votes`` and its ``given`` label.
+def label_model(votes: Votes, given: np.ndarray) -> np.ndarray:
+    """The probability of each text being toxic, from the ``votes`` and its ``given`` label (0 or 1).
 
-    Expectation maximisation alternates between the rows' posteriors and the voters' rates of
-    firing on either class. Voters that still correlate given the class share evidence; each
-    one's weight falls by the correlations it has.
+    Expectation maximisation alternates between the texts' posteriors and the voters' rates of
+    firing on either class. A voter that does not fire abstains: a toxic text holds few of the
+    many toxic words, so the others' absence says little. Voters that still correlate given the class share evidence: each
+    one's weight falls by the sum of its correlations. That sum needs no table of all pairs of
+    voters, as it is a voter's correlation with the sum of all voters' scaled residuals.
     """
     share = given.mean()
     trust = np.log(GIVEN_LABEL_ACCURACY / (1 - GIVEN_LABEL_ACCURACY))
     prior = np.log(share / (1 - share)) + np.where(given > 0, trust, -trust)
     posterior = np.clip(given, 0.05, 0.95)
     for _ in range(EM_ROUNDS):
-        on_toxic = (posterior @ votes + 0.5) / (posterior.sum() + 1)
-        on_other = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
-        residual = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_other)
-        spread = residual.T @ residual
-        scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
-        weight = 1 / np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1).clip(1)
-        fired = weight * np.log(on_toxic / on_other)
-        silent = weight * np.log((1 - on_toxic).clip(1e-9) / (1 - on_other).clip(1e-9))
-        margin = prior + votes @ fired + (1 - votes) @ silent
+        other = 1 - posterior
+        on_toxic = (votes.by_voter(posterior) + 0.5) / (posterior.sum() + 1)
+        on_other = (votes.by_voter(other) + 0.05) / (other.sum() + 1)
+        # A voter's residual is its vote less the rate expected under the text's posterior.
+        expected = posterior @ posterior * on_toxic**2 + 2 * (posterior @ other) * on_toxic * on_other
+        expected += other @ other * on_other**2
+        met = votes.by_voter(posterior) * on_toxic + votes.by_voter(other) * on_other
+        scale = np.sqrt(np.maximum(votes.by_voter(np.ones_like(given)) - 2 * met + expected, 1e-9))
+        every = votes.by_text(1 / scale) - posterior * (on_toxic / scale).sum() - other * (on_other / scale).sum()
+        shared = votes.by_voter(every) - (posterior @ every) * on_toxic - (other @ every) * on_other
+        weight = 1 / np.maximum(shared / scale, 1)
+        margin = prior + votes.by_text(weight * np.log(on_toxic / on_other))
         posterior = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
     return posterior
 
@@ -162,32 +188,64 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     texts = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
     training = stored(texts, "toxicity-training")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    voters = find_voters(training, toxic)
+    voters = find_voters(training)
     if not voters.patterns or toxic == total:
-        return Classifier(Voters(()), np.zeros(0), -500.0 if toxic < total or not total else 500.0)
+        return Classifier(Voters(()), np.zeros(0), np.zeros(0), -500.0 if toxic < total or not total else 500.0)
 
     @arrow_udf("array<int>")
     def fire(texts: pa.Array) -> pa.Array:
         return pa.array([voters.fired(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     cast = bound_batches(training).select(fire("text"), F.col("toxic").cast("double")).collect()
-    counts = np.array([voters.counts(row[0]) for row in cast])
-    posterior = label_model((counts > 0).astype(float), np.array([row[1] for row in cast]))
-    weights, intercept = fit_linear(features(counts), posterior)
-    return Classifier(voters, weights, intercept)
+    votes = Votes.of([row[0] for row in cast], len(voters.patterns))
+    posterior = label_model(votes, np.array([row[1] for row in cast]))
+    return Classifier(voters, *fit_linear(votes, posterior))
+
+
+def fit_linear(votes: Votes, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights of votes and word counts, and the intercept, of a ridge logistic regression on soft labels.
+
+    Newton steps, each solved by conjugate gradients, so time and memory follow the number of
+    votes cast and not the square of the number of voters.
+    """
+    texts, voters = votes.shape
+    logs = np.log1p(votes.words)
+    penalty = np.append(np.full(2 * voters, RIDGE * texts), 1e-6)
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return votes.by_text(weights[:voters]) + votes.by_text(weights[voters:-1], logs) + weights[-1]
 
+    def gathered(of_text: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.concatenate([votes.by_voter(of_text), votes.by_voter(of_text, logs**power), [of_text.sum()]])
 
-def fit_linear(rows: np.ndarray, posterior: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression on soft labels, by Newton steps."""
-    design = np.column_stack([rows, np.ones(len(rows))])
-    penalty = np.append(np.full(rows.shape[1], RIDGE * len(rows)), 1e-6)
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(2 * voters + 1)
     for _ in range(NEWTON_STEPS):
-        fitted = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (fitted - posterior) + penalty * weights
-        curve = (design * (fitted * (1 - fitted))[:, None]).T @ design + np.diag(penalty)
-        weights -= np.linalg.solve(curve, slope)
-    return weights[:-1], float(weights[-1])
+        fitted = 1 / (1 + np.exp(-np.clip(margins(weights), -30, 30)))
+        spread = fitted * (1 - fitted)
+        weights -= solve(
+            lambda step, spread=spread: gathered(spread * margins(step)) + penalty * step,
+            gathered(fitted - posterior) + penalty * weights,
+            gathered(spread, 2) + penalty,
+        )
+    return weights[:voters], weights[voters:-1], float(weights[-1])
+
+
+def solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """The x with ``times(x) = target`` for a positive definite matrix, by conjugate gradients."""
+    found, rest = np.zeros_like(target), target.copy()
+    direction = scaled = rest / diagonal
+    size = rest @ scaled
+    enough = 1e-16 * size
+    for _ in range(GRADIENT_STEPS):
+        if size <= enough:
+            break
+        moved = times(direction)
+        step = size / (direction @ moved)
+        found, rest = found + step * direction, rest - step * moved
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        direction = scaled + size / before * direction
+    return found
 
 
 def toxicity(classifier: Classifier, text: str | Column = "text") -> Column:
