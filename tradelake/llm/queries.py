@@ -104,17 +104,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """Shard and slot of every document, with its size and checksum to verify written shards."""
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40, folder: str | None = None) -> DataFrame:
+    """Write all documents into shards; size, checksum and place of each as read back from them."""
+    folder = folder or run_folder(spark, "shards")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sharding.write_shards(docs, ["doc_id", "text"], shards, folder)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    placed = sharding.assign_shards(docs, ["doc_id", "size", "text_crc32"], shards)
-    return placed.select(
+    return sharding.read_shards(spark, folder, docs.schema).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 ROUNDS = 6
 
@@ -28,6 +29,9 @@ MAX_BUCKETS = 65_536
 # the row count, so this many walks are enough but for a chance of about 1 in 10^16.
 MAX_WALKS = 16
 
+# Rows of one file of a written shard: about 100 MB of documents.
+FILE_ROWS = 20_000
+
 
 def _feistel(number: Column, high: int, low: int, seed: int) -> Column:
     """A permutation of the numbers below ``high * low``.
@@ -108,7 +112,22 @@ def assign_shards(rows: DataFrame, keys: list[str], shards: int, seed: int = 0)
     return placed.select(*own, "__place.shard", "__place.slot")
 
 
-def write_shards(rows: DataFrame, keys: list[str], shards: int, path: str, seed: int = 0) -> None:
-    """Write one folder per shard, its rows in slot order."""
+def write_shards(
+    rows: DataFrame, keys: list[str], shards: int, path: str, seed: int = 0, file_rows: int = FILE_ROWS
+) -> None:
+    """Write one folder per shard. Its files hold ``file_rows`` rows each, in slot order.
+
+    Every file is a task of its own, so a shard may be larger than a task can hold.
+    """
+    files = max(1, -(-rows.count() // (shards * file_rows)))
+    file = F.col("shard") * files + F.least(F.floor(F.col("slot") / file_rows), F.lit(files - 1))
     placed = assign_shards(rows, keys, shards, seed)
-    placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    by_file = placed.repartitionById(shards * files, file.cast("int"))
+    by_file.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all shards, in the columns of ``schema`` plus ``shard`` and ``slot``."""
+    own = [field for field in schema.fields if field.name not in ("shard", "slot")]
+    places = [StructField("slot", LongType()), StructField("shard", IntegerType())]
+    return spark.read.schema(StructType(own + places)).parquet(path)
