@@ -90,6 +90,9 @@ EXAMPLES = (
     Example("paid with card ####-####-####-#### today", True),
     Example("my visa #### #### #### #### expires", True),
     Example("invoice #### #### #### #### is due", False),
+    Example("population 19## 20## 20## 20## by year", False),
+    Example("the summers of 19## 19## 20## were dry", False),
+    Example("it grew from 1### 2### 3### to more", False),
     Example("the sum ################ was even", False),
     Example("and ################ of them", False),
     Example("serial ################ on the back", False),
@@ -284,11 +287,15 @@ def train(spark: SparkSession) -> Judge:
 
 
 def calibrate(scores: list[tuple[float, float]]) -> float:
-    """The lowest score above which the wanted share of labels is 1."""
+    """The lowest score from which the wanted share of labels is 1, for ``scores`` in falling order.
+
+    Equal scores are accepted or refused together.
+    """
     threshold, right = float("inf"), 0.0
     for seen, (score, label) in enumerate(scores, 1):
         right += label
-        if right / seen >= WANTED_PRECISION:
+        last = seen == len(scores) or scores[seen][0] < score
+        if last and right / seen >= WANTED_PRECISION:
             threshold = score
     return threshold
 
