@@ -137,3 +137,18 @@ DAILY_REPORT_SCHEMA = StructType(
 )
 
 DAILY_REPORT_COLUMNS = tuple(f.name for f in DAILY_REPORT_SCHEMA.fields)
+
+# One line per symbol of the live price board.
+BOARD_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trade_date", DateType()),
+        StructField("last_trade_time", TimestampType()),
+        StructField("last_ingest_time", TimestampType()),
+        StructField("last_price", DoubleType()),
+        StructField("day_low", DoubleType()),
+        StructField("day_high", DoubleType()),
+        StructField("day_trades", LongType()),
+        StructField("day_volume", LongType()),
+    ]
+)

@@ -89,6 +89,20 @@ def publish_folder(spark: SparkSession, made: str, path: str) -> bool:
     return True
 
 
+def folder_numbers(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The numbers of the folders named ``key=number`` under ``path``; none if it does not exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}=")]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in this run."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
