@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tradelake.llm import sharding
+from tradelake.session import session_conf
 
 TEXTS = [None, "", "same", "same", "é漢😀", "x" * 50_000, *(f"text {i}" for i in range(94))]
 
@@ -50,6 +51,19 @@ def test_written_shards_hold_every_text_in_slot_order(spark, workdir):
         assert len(files) == 4 and [s for part in slots for s in part] == list(range(sum(map(len, slots))))
 
 
+def test_rows_of_files_are_numbered_however_they_are_split(spark, workdir):
+    table = f"{workdir}/table"
+    spark.range(500).withColumn("text", F.repeat(F.lit("x"), F.col("id").cast("int"))).repartition(7).write.parquet(table)
+    rows = spark.read.parquet(table).select("id", "text")
+    numbers = {r["id"]: r["row_number"] for r in sharding.numbered_in_files(rows).collect()}
+    assert sorted(numbers.values()) == list(range(500))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        again = spark.read.parquet(table).select("id", "text")
+        assert {r["id"]: r["row_number"] for r in sharding.numbered_in_files(again).collect()} == numbers
+        placed = sharding.assign_shards(again, None, 4).collect()
+    assert sorted(r["slot"] * 4 + r["shard"] for r in placed) == list(range(500))
+
+
 def test_no_rows_leave_no_shards(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     sharding.write_shards(docs, ["doc_id"], 4, f"{workdir}/none")

@@ -108,7 +108,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 40, folder
     """Write all documents into shards; size, checksum and place of each as read back from them."""
     folder = folder or run_folder(spark, "shards")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    sharding.write_shards(docs, ["doc_id", "text"], shards, folder)
+    sharding.write_shards(docs, None, shards, folder)
     text = F.coalesce("text", F.lit(""))
     return sharding.read_shards(spark, folder, docs.schema).select(
         "doc_id",

@@ -1,6 +1,6 @@
 """Reproducible shuffling of a table into shards of equal row counts.
 
-Rows are numbered from 0 in an order that depends on their keys only. A Feistel network
+Rows are numbered from 0, by their keys or by their order in the table's files. A Feistel network
 permutes those numbers: a row's new number gives its shard (the remainder) and its slot in the
 shard (the quotient). The same table, shard count and seed always give the same places, and
 ``place`` computes them for any row number without the table.
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tradelake.operators.joins import join_small
+
 ROUNDS = 6
 
 # Rows are numbered within buckets, whose offsets are then added. There are at most MAX_BUCKETS,
@@ -103,17 +105,36 @@ def numbered(rows: DataFrame, keys: list[str], total: int, name: str = "row_numb
     )
 
 
-def assign_shards(rows: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
-    """``rows`` plus ``shard`` and ``slot``, which replace columns of those names."""
+def numbered_in_files(rows: DataFrame, name: str = "row_number") -> DataFrame:
+    """``rows`` plus a column ``name``, from 0 without gaps, in the order of the files they are read from.
+
+    ``rows`` must be all rows of a Parquet table, with any of its columns. Only one number per
+    file is gathered and no row moves, so this suits tables of long texts. The numbers depend on
+    the files alone, not on how a run splits them.
+    """
+    places = rows.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__index"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = places.groupBy("__file").count()
+    offsets = files.select("__file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
+    number = F.col("__offset") + F.col("__index")
+    return join_small(places, offsets, ["__file"], "inner").select(*rows.columns, number.alias(name))
+
+
+def assign_shards(rows: DataFrame, keys: list[str] | None, shards: int, seed: int = 0) -> DataFrame:
+    """``rows`` plus ``shard`` and ``slot``, which replace columns of those names.
+
+    Places depend on ``keys`` or, without keys, on the rows' order in their files.
+    """
     total = rows.count()
     shard, slot = place(F.col("__number"), total, shards, seed)
     own = [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = numbered(rows, keys, total, "__number").withColumn("__place", F.struct(shard.alias("shard"), slot.alias("slot")))
+    known = numbered(rows, keys, total, "__number") if keys else numbered_in_files(rows, "__number")
+    placed = known.withColumn("__place", F.struct(shard.alias("shard"), slot.alias("slot")))
     return placed.select(*own, "__place.shard", "__place.slot")
 
 
 def write_shards(
-    rows: DataFrame, keys: list[str], shards: int, path: str, seed: int = 0, file_rows: int = FILE_ROWS
+    rows: DataFrame, keys: list[str] | None, shards: int, path: str, seed: int = 0, file_rows: int = FILE_ROWS
 ) -> None:
     """Write one folder per shard. Its files hold ``file_rows`` rows each, in slot order.
 
