@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tradelake.llm import divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, uses string"
@@ -55,6 +57,20 @@ def test_matches_dense_counts(spark, monkeypatch):
     assert all(order == sorted(order) for order in by_source.values())
 
 
+def test_each_text_is_read_once_for_any_number_of_languages(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    rows = [(i, "ash oak elm", f"language {i % 7}", "ab"[i % 2], "t", "u") for i in range(70)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("text", noted("text"))
+    assert divergence.source_usage(docs).terms.count() == 21
+    assert read.value == 70
+
+
 def test_an_empty_table(spark):
     usage = divergence.source_usage(spark.createDataFrame([], SCHEMA))
     assert divergence.source_pairs(usage).count() == 0 and divergence.typical_terms(usage).count() == 0

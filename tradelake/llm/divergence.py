@@ -1,39 +1,35 @@
 """How far the word use of each source departs from the others of its language.
 
-A ``CountVectorizer`` per language keeps its frequent terms, and its sparse vectors are summed by
-source. Each source gives each kept term of its language a share in parts per ``SCALE``, with one
-added to every count. The divergence of
-shares p from shares q adds up (p - q)^2 / q over all kept terms, in whole numbers throughout.
+Each batch of texts counts its terms by source, and Spark adds the counts up term by term. Each
+source gives each kept term of its language a share in parts per ``SCALE``, with one added to every
+count. The divergence of shares p from shares q adds up (p - q)^2 / q over all kept terms, in whole
+numbers throughout.
 
 Most terms are absent from most sources. Pairs of sources are therefore compared term by term
 only where both use the term; all other terms follow from how many terms a source uses how
 often. Each task adds up its own terms, so no term or source is gathered whole.
 
 Null texts, languages and sources count as empty text. A source without terms still takes part.
-Languages without kept terms have divergence 0. One language's vocabulary at a time is held on
-the driver and on each executor, as ``CountVectorizer`` needs it.
+Languages without kept terms have divergence 0. A vocabulary grows with its corpus, so it stays a
+table: no process holds all terms of a language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tradelake.llm.bpe import spread
 from tradelake.llm.common import bound_batches, stored
 from tradelake.operators.joins import join_small
 
 SCALE = 1_000_000_000
-EVERYTHING = 2**31 - 1
 # What each byte of a text becomes: ASCII letters small, other ASCII a gap between terms (0).
 TERM_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(128)] + [*range(128, 256)], np.uint8)
 # Pairs of sources that a task compares at once.
@@ -70,11 +66,28 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ends), pa.int32()), words)
 
 
-def _vocabulary(spark: SparkSession, lang: str, model: CountVectorizerModel) -> DataFrame:
-    """``lang``, ``index`` and ``term`` of every kept term of a language."""
-    terms = pa.array(model.vocabulary, pa.string())
-    listed = spark.createDataFrame(pa.table({"index": pa.array(range(len(terms)), pa.int32()), "term": terms}))
-    return listed.select(F.lit(lang).alias("lang"), "index", "term")
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, language, source and term: its uses ``n``, and the documents ``docs`` that use it."""
+    for batch in batches:
+        lang, source = (column.dictionary_encode() for column in batch.columns[:2])
+        lists = _term_lists(batch.column(2))
+        words = lists.values.dictionary_encode()
+        # Never 0, so that an empty batch divides by something.
+        n_terms, n_sources = max(1, len(words.dictionary)), max(1, len(source.dictionary))
+        group = lang.indices.to_numpy().astype(np.int64) * n_sources + source.indices.to_numpy()
+        doc = np.repeat(np.arange(len(group)), np.diff(lists.offsets.to_numpy()))
+        in_docs, n = np.unique(doc * n_terms + words.indices.to_numpy(), return_counts=True)
+        uses = pa.table({"group": group[in_docs // n_terms], "term": in_docs % n_terms, "n": n})
+        found = uses.group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+        group = found["group"].to_numpy()
+        columns = [
+            lang.dictionary.take(pa.array(group // n_sources)),
+            source.dictionary.take(pa.array(group % n_sources)),
+            words.dictionary.take(found["term"].combine_chunks()),
+            found["n_sum"].combine_chunks(),
+            found["n_count"].combine_chunks(),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -90,33 +103,26 @@ def gap(p: Column, q: Column) -> Column:
 
 def source_usage(docs: DataFrame, min_docs: int = 3) -> Usage:
     """Count the kept terms (in at least ``min_docs`` documents of their language) by source."""
-    spark = docs.sparkSession
     lang, source, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text"))
-    terms = arrow_udf(_term_lists, "array<string>")
-    rows = bound_batches(docs).select(lang, source, text)
-    every = stored(docs.select(lang, source).distinct(), "sources")
-    sparse = F.unwrap_udt("counts")
-    entries = F.inline(F.arrays_zip(sparse["indices"].alias("index"), sparse["values"].alias("n")))
-    empty = spark.createDataFrame([], "lang string, source string, index int, n long")
-    counts, known = [empty], [spark.createDataFrame([], "lang string, index int, term string")]
-    for (one,) in sorted(every.select("lang").distinct().collect()):
-        own = rows.where(F.col("lang") == one).select("lang", "source", terms("text").alias("terms"))
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=EVERYTHING)
-        model = vectorizer.fit(own.select("terms"))
-        by_source = model.transform(own).select("lang", "source", entries).groupBy("lang", "source", "index")
-        counts.append(stored(by_source.agg(F.sum(F.col("n").cast("long")).alias("n")), "term-counts"))
-        known.append(stored(_vocabulary(spark, one, model), "vocabulary"))
-    counts, known = reduce(DataFrame.unionByName, counts), reduce(DataFrame.unionByName, known)
+    found = bound_batches(docs).select(lang, source, text).mapInArrow(
+        _count_terms, "lang string, source string, term string, n long, docs long"
+    )
+    counts = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    by_term = counts.groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts")
+    )
+    known = stored(by_term.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
+    counts = known.select("lang", "term", F.inline("counts"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     kept = known.groupBy("lang").agg(F.count("*").alias("kept"))
+    every = docs.select(lang, source).distinct()
     sources = every.join(totals, ["lang", "source"], "left").join(kept, "lang", "left").na.fill(0, ["total", "kept"])
     absent = share(F.lit(0), F.col("total"), F.col("kept"))
     sources = stored(sources.withColumn("absent", absent), "source-totals")
     sources = stored(sources.withColumn("source_id", F.monotonically_increasing_id()), "numbered-sources")
     shares = join_small(counts, sources, ["lang", "source"], "inner")
     use = F.struct("source_id", "n", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"), "absent")
-    used = shares.groupBy("lang", "index").agg(F.collect_list(use).alias("uses")).join(known, ["lang", "index"])
-    return Usage(sources, stored(used.select("lang", "term", "uses"), "term-uses"))
+    return Usage(sources, stored(shares.groupBy("lang", "term").agg(F.collect_list(use).alias("uses")), "term-uses"))
 
 
 def _gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
