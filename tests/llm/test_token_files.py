@@ -54,6 +54,16 @@ def test_remembered_words_give_the_library_s_ids(source, monkeypatch):
     assert found == expected_ids(source, texts)
 
 
+def test_repeated_words_of_a_batch_are_looked_up_once(source, monkeypatch):
+    looked_up = []
+    places = bpe.Memory.places
+    monkeypatch.setattr(bpe.Memory, "places", lambda self, strings: looked_up.extend(strings) or places(self, strings))
+    texts = ["some words\nsome words " * 500, None, "words"] * 4
+    ids, sizes = library_tokens.LibraryEncoder(source).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected_ids(source, texts)
+    assert len(looked_up) < 10
+
+
 def test_other_tokenizers_encode_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         other = file.read()

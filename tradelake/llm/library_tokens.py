@@ -1,7 +1,8 @@
 """Token ids as the tokenizers library gives them, for word vocabularies over large corpora.
 
 The library encodes about one megabyte a second. Texts repeat their words, so each word is
-encoded by the library once and its ids are remembered within a task. That is exact where
+encoded by the library once and its ids are remembered within a task. Each batch is cut and its
+repeated chunks are found on whole columns, so Python handles only the different ones. That is exact where
 white space is dropped and no token crosses it, which is checked in the tokenizer's own
 settings; with any other tokenizer whole texts go through the library.
 
@@ -18,6 +19,8 @@ import re
 from itertools import chain, compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -44,6 +47,22 @@ REMEMBERED_WORDS = 1_000_000
 WORDS_AT_ONCE = 1_000
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Chunks that each end with their only space, and how many come before each text's end."""
+    closed = pc.binary_join_element_wise(texts, "", " ")
+    ends = np.frombuffer(closed.buffers()[1], np.int32)[: len(closed) + 1]
+    data = np.frombuffer(closed.buffers()[2] or b"", np.uint8)[: ends[-1]]
+    data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+    cuts = np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return chunks, np.searchsorted(cuts, ends[1:])
+
+
+def _joined(strings: pa.Array) -> str:
+    """All strings of an array in one, which is far quicker to make than each by itself."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(strings)], pa.int32()), strings), "")[0].as_py()
+
+
 class LibraryEncoder:
     """Encodes whole texts with one tokenizer of the library."""
 
@@ -74,19 +93,24 @@ class LibraryEncoder:
         """The smallest integer type that holds every id of the vocabulary and ``others``."""
         return np.uint16 if max(self.largest, *others) < 1 << 16 else np.uint32
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each text has."""
+        texts = pa.array(texts, pa.string()).fill_null("")
         if not self.by_word:
-            return self._whole([text or "" for text in texts])
+            return self._whole(texts.to_pylist())
         if len(self.chunks.known) > REMEMBERED_CHUNKS:
             self.chunks = Memory()
         if len(self.words.known) > REMEMBERED_WORDS:
             self.words = Memory()
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        places = self.chunks.places(list(chain.from_iterable(split)))
+        chunks, ends = _cut(texts)
+        chunks = chunks.dictionary_encode()
+        places = self.chunks.places(_joined(chunks.dictionary).split(" ")[:-1])
         if new := self.chunks.unlearnt():
             self._learn_chunks(new)
-        return self.chunks.look_up(places, [len(chunks) for chunks in split])
+        ids, sizes = self.chunks.look_up(places, [1] * len(places))
+        by_chunk = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
+        found = by_chunk.take(chunks.indices)
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[ends], prepend=0)
 
     def _learn_chunks(self, chunks: list[str]) -> None:
         pieces = [_PIECES.findall(chunk) for chunk in chunks]

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm import range_coder as coder
-from tradelake.llm.bpe import blocks
 from tradelake.llm.common import bound_batches, text_key
 from tradelake.llm.library_tokens import LibraryOnWorkers
 from tradelake.session import run_folder
@@ -60,13 +59,12 @@ def tokenize(docs: DataFrame, end_id: int, key: str = "doc_id", text: str = "tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ties, texts = batch.columns
-            parts = [encoder.get().encode(block) for block in blocks(texts)]
-            sizes = np.concatenate([p[1] for p in parts])
+            found, sizes = encoder.get().encode(texts)
             ids = np.full(int(sizes.sum()) + len(sizes), end_id, dtype=encoder.get().id_type(end_id))
             ends = np.cumsum(sizes + 1)
             ordinary = np.ones(len(ids), dtype=bool)
             ordinary[ends - 1] = False
-            ids[ordinary] = np.concatenate([p[0] for p in parts])
+            ids[ordinary] = found
             width = pa.array(np.full(len(keys), ids.itemsize, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([keys, ties, width, _binary(ids, ends)], ["key", "tie", "width", "ids"])
 
